@@ -320,13 +320,35 @@ class Marts:
 
     @cached_property
     def customer_360(self) -> DataFrame:
-        wide = (
-            self.customer_rfm.join(self.latest_profile, PERSON, "left")
-            .join(self.customer_review_features, PERSON, "left")
-            .join(self.customer_basket_payment_features, PERSON, "left")
-            .withColumn("feature_generated_at", self._build_time())
+        return assemble_customer_360(
+            self.customer_rfm,
+            self.latest_profile,
+            self.customer_review_features,
+            self.customer_basket_payment_features,
+            self._build_time(),
         )
-        return wide.select(*CUSTOMER_360_COLUMNS)
+
+
+def assemble_customer_360(
+    rfm: DataFrame,
+    profile: DataFrame,
+    reviews: DataFrame,
+    basket_payment: DataFrame,
+    build_time: Column,
+) -> DataFrame:
+    """The wide table: RFM rows left-joined to the other person-level tables.
+
+    All four inputs are keyed by person, so after the first shuffle the
+    spine stays hash-partitioned on the person and later joins only move the
+    right-hand sides.
+    """
+    wide = (
+        rfm.join(profile, PERSON, "left")
+        .join(reviews, PERSON, "left")
+        .join(basket_payment, PERSON, "left")
+        .withColumn("feature_generated_at", build_time)
+    )
+    return wide.select(*CUSTOMER_360_COLUMNS)
 
 
 # -- jobs over raw extracts ----------------------------------------------------

@@ -61,7 +61,16 @@ TABLE_NAMES: list[str] = list(RAW_COLUMNS)
 
 # CSV dialect of the exports: header row, '"' as quote and escape, line
 # breaks allowed inside quoted values.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+# Surrounding whitespace is data (tabs and no-break spaces survive cleaning),
+# so the CSV reader and writer must not strip it.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def raw_schema(table: str) -> T.StructType:
@@ -102,6 +111,13 @@ def write_raw_csv(df: DataFrame, path: str) -> None:
     """
     (
         df.write.mode("overwrite")
-        .options(header="true", quote='"', escape='"', quoteAll="false", emptyValue='""')
+        .options(
+            header="true",
+            quote='"',
+            escape='"',
+            emptyValue='""',
+            ignoreLeadingWhiteSpace="false",
+            ignoreTrailingWhiteSpace="false",
+        )
         .csv(path)
     )
