@@ -34,7 +34,9 @@ def exact_ratio(numerator: Column | str, denominator: Column | str, scale: int)
     Both arguments are whole numbers.  With ``A = 2*|n|*10^s + |d|`` and
     ``B = 2*|d|`` the rounded quotient is ``(A - A mod B) / B``, evaluated in
     38-digit decimals so nothing is lost to floating point; the sign is then
-    restored.  NULL when either side is NULL or the denominator is 0.
+    restored.  NULL when either side is NULL or the denominator is 0.  The
+    returned double is the nearest one to the exact decimal while the scaled
+    quotient is below 2**53 (for money at 2 places: below 90 trillion).
     """
     n = _col(numerator).cast(_WIDE)
     d = _col(denominator).cast(_WIDE)

@@ -18,11 +18,6 @@ _SUMMARY = " UNION ALL ".join(
 INGEST_SUMMARY_SQL = f"WITH {CLEAN_CTES}\nSELECT *, raw_rows - clean_rows AS dropped_rows FROM ({_SUMMARY})"
 INGEST_BRONZE_SQL = INGEST_SUMMARY_SQL
 
-CSV_ROUNDTRIP_SCAN_SQL = " UNION ALL ".join(
-    f"SELECT 'raw_{t}' AS \"table\", CAST(count(*) AS BIGINT) AS rows_written, "
-    f"CAST(count(*) AS BIGINT) AS rows_read, CAST(0 AS BIGINT) AS mismatched FROM raw_{t}"
-    for t in _TABLES
-)
 
 LOAD_SILVER_AUDIT_SQL = SILVER_KEY_AUDIT_SQL
 
