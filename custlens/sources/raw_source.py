@@ -15,18 +15,18 @@ from custlens.sources.raw import CSV_OPTIONS, TABLE_NAMES, raw_schema
 class RawSource:
     """The five raw extracts under ``location``.
 
-    ``parquet``: ``<location>/raw_<table>.parquet``; ``csv``:
-    ``<location>/<table>`` (a file or a folder of headed CSV files).
+    ``pattern`` names one table's file or folder inside ``location``; by
+    default ``raw_<table>.parquet`` for Parquet and ``<table>.csv`` for
+    headed CSV.  A folder of many files is read as one table.
     """
 
     location: str
     format: str = "parquet"
+    pattern: str | None = None
 
     def path(self, table: str) -> str:
-        base = self.location.rstrip("/")
-        if self.format == "parquet":
-            return f"{base}/raw_{table}.parquet"
-        return f"{base}/{table}"
+        default = "raw_{table}.parquet" if self.format == "parquet" else "{table}.csv"
+        return f"{self.location.rstrip('/')}/{(self.pattern or default).format(table=table)}"
 
     def read(self, spark: SparkSession, table: str, tolerant: bool = False) -> DataFrame:
         """Read one extract with its all-text schema.
