@@ -29,6 +29,7 @@ from custlens.functions.numeric import cents, exact_ratio, money_from_cents, rou
 from custlens.functions.scoring import frequency_score, rfm_segment
 from custlens.operators.ranking import exact_ntile
 from custlens.plans.cleaning import read_clean_tables
+from custlens.settings import checkpoint_dir
 
 PERSON = "customer_unique_id"
 EXCLUDED_STATUSES = ["canceled", "unavailable"]
@@ -137,11 +138,21 @@ class Marts:
     ``tables`` maps customers, orders, order_items, order_payments and
     order_reviews to their cleaned DataFrames.  ``generated_at`` fixes the
     build time stamped on customer_360 (the clock when omitted).
+
+    ``share_staging`` materialises stg_orders once (a checkpoint) for the
+    marts that read it: worth it when several marts are built together, as
+    each would otherwise redo the orders-to-customers join.
     """
 
-    def __init__(self, tables: dict[str, DataFrame], generated_at: dt.datetime | None = None):
+    def __init__(
+        self,
+        tables: dict[str, DataFrame],
+        generated_at: dt.datetime | None = None,
+        share_staging: bool = False,
+    ):
         self.tables = tables
         self.generated_at = generated_at
+        self.share_staging = share_staging
 
     @classmethod
     def from_raw(cls, spark: SparkSession, source_dir: str, **kwargs) -> Marts:
@@ -152,6 +163,14 @@ class Marts:
     def stg_orders(self) -> DataFrame:
         return eligible_orders(self.tables["orders"], self.tables["customers"])
 
+    @cached_property
+    def staged(self) -> DataFrame:
+        """stg_orders as read by the marts; materialised when shared."""
+        if not self.share_staging:
+            return self.stg_orders
+        checkpoint_dir(self.stg_orders.sparkSession)
+        return self.stg_orders.checkpoint(eager=True)
+
     @cached_property
     def order_value_cents(self) -> DataFrame:
         return order_value_cents(self.tables["order_payments"])
@@ -183,7 +202,7 @@ class Marts:
     @cached_property
     def person_orders(self) -> DataFrame:
         """Per person: order count, total value in cents, first and last order."""
-        valued = self.stg_orders.select(PERSON, "order_id", "order_purchase_timestamp").join(
+        valued = self.staged.select(PERSON, "order_id", "order_purchase_timestamp").join(
             self.order_value_cents, "order_id", "left"
         )
         # order_id is unique in stg_orders (key-unique orders joined to
@@ -230,7 +249,7 @@ class Marts:
     def eligible_reviews(self) -> DataFrame:
         """Reviews joined to eligible orders; a two-order review counts twice."""
         return self.tables["order_reviews"].join(
-            self.stg_orders.select("order_id", PERSON), "order_id", "inner"
+            self.staged.select("order_id", PERSON), "order_id", "inner"
         )
 
     @cached_property
@@ -257,7 +276,7 @@ class Marts:
     @cached_property
     def person_basket_features(self) -> DataFrame:
         baskets = self.order_basket_cents.join(
-            self.stg_orders.select("order_id", PERSON), "order_id", "inner"
+            self.staged.select("order_id", PERSON), "order_id", "inner"
         )
         agg = baskets.groupBy(PERSON).agg(
             F.count(F.lit(1)).alias("orders"),
@@ -276,7 +295,7 @@ class Marts:
     @cached_property
     def eligible_payments(self) -> DataFrame:
         return self.tables["order_payments"].join(
-            self.stg_orders.select("order_id", PERSON), "order_id", "inner"
+            self.staged.select("order_id", PERSON), "order_id", "inner"
         )
 
     @cached_property
@@ -311,7 +330,7 @@ class Marts:
     # -- wide table ---------------------------------------------------------
     @cached_property
     def latest_profile(self) -> DataFrame:
-        return latest_profile_of(self.stg_orders)
+        return latest_profile_of(self.staged)
 
     def _build_time(self) -> Column:
         if self.generated_at is None:
@@ -405,7 +424,7 @@ def customer_review_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_basket_payment_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Basket and payment features merged per person."""
-    return Marts.from_raw(spark, source_dir).customer_basket_payment_features
+    return Marts.from_raw(spark, source_dir, share_staging=True).customer_basket_payment_features
 
 
 def latest_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -415,4 +434,4 @@ def latest_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     """The wide one-row-per-person feature table."""
-    return Marts.from_raw(spark, source_dir).customer_360
+    return Marts.from_raw(spark, source_dir, share_staging=True).customer_360

@@ -163,10 +163,10 @@ def fit_churn_model(tables: dict[str, DataFrame], horizon_days: int = 90) -> tup
 
     Returns the model and the labelled training frame.
     """
-    current = Marts(tables)
+    current = Marts(tables, share_staging=True)
     ref_day = current.stg_orders.agg(F.max(utc_day_number("order_purchase_timestamp")).alias("d")).first()["d"]
     cutoff = int(ref_day) - horizon_days
-    past = Marts(as_of(tables, cutoff), generated_at=dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
+    past = Marts(as_of(tables, cutoff), generated_at=dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc), share_staging=True)
     later = (
         current.stg_orders.where(utc_day_number("order_purchase_timestamp") > cutoff)
         .where(F.col(PERSON).isNotNull())
@@ -238,9 +238,9 @@ def churn_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each person's chance of placing no order in the next 90 days."""
     tables = read_clean_tables(spark, source_dir)
     model, _ = fit_churn_model(tables)
-    return score_churn(model, Marts(tables).customer_360)
+    return score_churn(model, Marts(tables, share_staging=True).customer_360)
 
 
 def customer_feature_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Behavioural cluster of each person."""
-    return cluster_persons(Marts.from_raw(spark, source_dir).customer_360)
+    return cluster_persons(Marts.from_raw(spark, source_dir, share_staging=True).customer_360)

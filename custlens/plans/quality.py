@@ -20,6 +20,7 @@ from custlens.functions.scoring import SEGMENTS
 from custlens.operators.keys import any_null, key_struct
 from custlens.plans.cleaning import KEYS
 from custlens.plans.marts import PERSON, Marts
+from custlens.settings import checkpoint_dir
 
 ACCEPTED_STATUSES = [
     "delivered",
@@ -80,15 +81,21 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # -- key audit and pre-write gate --------------------------------------------------
 
 def key_audit(tables: dict[str, DataFrame], keys: dict[str, list[str]] = KEYS) -> DataFrame:
-    """Rows, distinct key tuples and NULL-key rows per table, with a verdict."""
+    """Rows, distinct key tuples and NULL-key rows per table, with a verdict.
+
+    Counted per key first (``groupBy`` groups a NULL part as a value), so a
+    table already hash-partitioned on its key -- as the cleaners leave it --
+    is audited without another shuffle.
+    """
     frames = []
     for name, df in tables.items():
         k = keys[name]
+        per_key = df.groupBy(*k).agg(F.count(F.lit(1)).alias("n"))
         frames.append(
-            df.agg(
-                F.count(F.lit(1)).alias("total"),
-                F.count_distinct(key_struct(k)).alias("distinct_keys"),
-                F.count_if(any_null(k)).alias("null_keys"),
+            per_key.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total"),
+                F.count(F.lit(1)).alias("distinct_keys"),
+                F.coalesce(F.sum(F.when(any_null(k), F.col("n"))), F.lit(0)).cast("long").alias("null_keys"),
             ).select(F.lit(name).alias("table"), "*")
         )
     audit = _union(frames)
@@ -278,14 +285,20 @@ def failed_checks(report_rows) -> list[str]:
 
 
 def silver_and_gold(m: Marts) -> dict[str, DataFrame]:
-    """The nine checked tables built from one set of cleaned tables."""
-    return {
+    """The nine checked tables built from one set of cleaned tables.
+
+    Each table is read by several checks, so all nine are materialised once
+    (checkpoints) instead of being rebuilt per check.
+    """
+    checkpoint_dir(m.tables["orders"].sparkSession)
+    tables = {
         **{t: m.tables[t] for t in SILVER_TABLES},
         "customer_rfm": m.customer_rfm,
         "customer_review_features": m.customer_review_features,
         "customer_basket_payment_features": m.customer_basket_payment_features,
         "customer_360": m.customer_360,
     }
+    return {t: df.checkpoint(eager=True) for t, df in tables.items()}
 
 
 # -- jobs over raw extracts ----------------------------------------------------------
@@ -315,12 +328,12 @@ def prewrite_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated values in the six columns declared unique."""
-    return unique_violations(silver_and_gold(Marts.from_raw(spark, source_dir)))
+    return unique_violations(silver_and_gold(Marts.from_raw(spark, source_dir, share_staging=True)))
 
 
 def check_not_null_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL counts in the eleven columns declared not NULL."""
-    return not_null_counts(silver_and_gold(Marts.from_raw(spark, source_dir)))
+    return not_null_counts(silver_and_gold(Marts.from_raw(spark, source_dir, share_staging=True)))
 
 
 def check_orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,7 +379,7 @@ def check_rfm_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame
 
 def check_monetary_recency_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons with negative monetary value or recency."""
-    return negative_monetary_or_recency(Marts.from_raw(spark, source_dir).customer_360)
+    return negative_monetary_or_recency(Marts.from_raw(spark, source_dir, share_staging=True).customer_360)
 
 
 def gold_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -375,4 +388,4 @@ def gold_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns the report; :func:`custlens.plans.pipeline.full_refresh` is the
     step that marks a run failed when a check fails.
     """
-    return quality_report(silver_and_gold(Marts.from_raw(spark, source_dir)))
+    return quality_report(silver_and_gold(Marts.from_raw(spark, source_dir, share_staging=True)))

@@ -240,32 +240,32 @@ def approx_monetary_quantiles_of(m: Marts, accuracy: int = 10_000) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures: customers, revenue, mean review score."""
-    return kpi_summary_of(Marts.from_raw(spark, source_dir).customer_360)
+    return kpi_summary_of(Marts.from_raw(spark, source_dir, share_staging=True).customer_360)
 
 
 def revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per person's latest state, highest first."""
-    return revenue_by_state_of(Marts.from_raw(spark, source_dir).customer_360)
+    return revenue_by_state_of(Marts.from_raw(spark, source_dir, share_staging=True).customer_360)
 
 
 def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size, revenue, recency, frequency and review level per RFM segment."""
-    return segment_summary_of(Marts.from_raw(spark, source_dir).customer_360)
+    return segment_summary_of(Marts.from_raw(spark, source_dir, share_staging=True).customer_360)
 
 
 def state_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons per state and segment."""
-    return state_segment_counts_of(Marts.from_raw(spark, source_dir).customer_360)
+    return state_segment_counts_of(Marts.from_raw(spark, source_dir, share_staging=True).customer_360)
 
 
 def top_customers_by_monetary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 persons with the highest monetary value."""
-    return top_customers_of(Marts.from_raw(spark, source_dir).customer_360)
+    return top_customers_of(Marts.from_raw(spark, source_dir, share_staging=True).customer_360)
 
 
 def review_score_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean person-level review score per latest state."""
-    return review_score_by_state_of(Marts.from_raw(spark, source_dir).customer_360)
+    return review_score_by_state_of(Marts.from_raw(spark, source_dir, share_staging=True).customer_360)
 
 
 def person_identity_map(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -275,7 +275,7 @@ def person_identity_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total monetary versus payments on eligible orders."""
-    return revenue_reconciliation_of(Marts.from_raw(spark, source_dir))
+    return revenue_reconciliation_of(Marts.from_raw(spark, source_dir, share_staging=True))
 
 
 def payment_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -290,7 +290,7 @@ def review_score_distribution(spark: SparkSession, source_dir: str) -> DataFrame
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly orders, revenue, active and first-time persons."""
-    return monthly_revenue_of(Marts.from_raw(spark, source_dir))
+    return monthly_revenue_of(Marts.from_raw(spark, source_dir, share_staging=True))
 
 
 def unpaid_eligible_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ Parquet (``raw_<table>.parquet``) or headed CSV in the export format.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Columns of each raw extract, in file order.
@@ -83,9 +84,26 @@ def raw_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/raw_{table}.parquet"
 
 
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has too few splits.
+
+    A single unsplittable file (one Parquet row group, one multi-line CSV)
+    scans in one task, and every text parse before the first shuffle would
+    run there.  Large inputs have many splits and are left untouched.
+
+    Rows are hashed on their scan position: unique per row, so no repeated
+    value can crowd one partition, and the same on a retried scan, so no
+    pre-sort is needed as it is for a round-robin shuffle.
+    """
+    minimum = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < minimum:
+        return df.repartition(minimum, F.monotonically_increasing_id())
+    return df
+
+
 def read_raw_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """One raw Parquet extract, columns as text."""
-    return spark.read.schema(raw_schema(table)).parquet(raw_path(source_dir, table))
+    return spread(spark.read.schema(raw_schema(table)).parquet(raw_path(source_dir, table)))
 
 
 def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -101,7 +119,7 @@ def read_raw_csv(spark: SparkSession, path: str, table: str, multiline: bool = T
     when files are large.
     """
     options = dict(CSV_OPTIONS, multiLine="true" if multiline else "false")
-    return spark.read.options(**options).schema(raw_schema(table)).csv(path)
+    return spread(spark.read.options(**options).schema(raw_schema(table)).csv(path))
 
 
 def write_raw_csv(df: DataFrame, path: str) -> None:

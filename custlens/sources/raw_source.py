@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.sources.raw import CSV_OPTIONS, TABLE_NAMES, raw_schema
+from custlens.sources.raw import CSV_OPTIONS, TABLE_NAMES, raw_schema, spread
 
 
 @dataclass(frozen=True)
@@ -32,14 +32,17 @@ class RawSource:
         """Read one extract with its all-text schema.
 
         ``tolerant`` skips unreadable (for example zero-byte) files instead of
-        failing, which the source audit uses to count them as empty.
+        failing, which the source audit uses to count them as empty; such a
+        read is only counted, so it is not spread over the cluster.
         """
         reader = spark.read.schema(raw_schema(table))
         if tolerant:
             reader = reader.option("ignoreCorruptFiles", "true")
         if self.format == "parquet":
-            return reader.parquet(self.path(table))
-        return reader.options(**CSV_OPTIONS).csv(self.path(table))
+            df = reader.parquet(self.path(table))
+        else:
+            df = reader.options(**CSV_OPTIONS).csv(self.path(table))
+        return df if tolerant else spread(df)
 
     def row_counts(self, spark: SparkSession, tables: list[str] = TABLE_NAMES) -> DataFrame:
         """Data rows per expected extract; a missing extract counts 0."""
