@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.functions.text import lenient_decimal, lenient_integer, lenient_timestamp, strip_spaces, trim_to_null
-from custlens.operators.dedupe import winner_order
-from custlens.operators.keys import any_null, key_json, key_struct
-from custlens.plans.cleaning import SPECS, valid_review_score
+from custlens.operators.dedupe import first_per_key
+from custlens.operators.keys import any_null, key_json
+from custlens.plans.cleaning import SPECS
 from custlens.settings import lake_root
 from custlens.sources.lake import write_snapshot
 from custlens.sources.raw import RAW_COLUMNS, TABLE_NAMES, read_raw_table, read_raw_tables
@@ -171,11 +171,15 @@ def invalid_review_scores_of(reviews: DataFrame) -> DataFrame:
 # -- row outcomes ------------------------------------------------------------------------
 
 def classify_rows(raw: DataFrame, table: str) -> DataFrame:
-    """Every raw row with its outcome: bad_score, null_key, duplicate or kept.
-
-    The raw values are carried untouched in ``raw_record`` (a struct).  Only
-    rows with a complete key enter the per-key window, so rows with NULL keys
-    never pile up in one window partition.
+    """Outcomes of one raw table as (table, reason, raw_record, copies) rows.
+
+    ``raw_record`` is the untouched raw row (a struct) and ``copies`` how
+    many raw rows it stands for.  Rows failing the score rule or missing a
+    key part are classified row by row.  The rest are first collapsed into
+    distinct records with a count -- partial aggregation, so even a key with
+    a huge group of exact copies arrives at its reducer as one row per map
+    task -- and per key the winning record (first by the cleaned values,
+    then by the raw text) keeps one copy; every other copy is a duplicate.
     """
     spec = SPECS[table]
     keys = list(spec.keys)
@@ -183,35 +187,54 @@ def classify_rows(raw: DataFrame, table: str) -> DataFrame:
     carried = raw.select(*spec.columns, F.struct(*spec.columns).alias(record))
     parsed = spec.parse(carried)
     rule = spec.row_rule() if spec.row_rule is not None else F.lit(True)
-    reason = (
-        F.when(~rule, F.lit("bad_score"))
-        .when(any_null(keys), F.lit("null_key"))
+    early = F.when(~rule, F.lit("bad_score")).when(any_null(keys), F.lit("null_key"))
+    flagged = parsed.withColumn("reason", early)
+    dropped_early = flagged.where(F.col("reason").isNotNull()).select(
+        F.lit(table).alias("table"), "reason", record, F.lit(1).cast("long").alias("copies")
+    )
+    variants = (
+        flagged.where(F.col("reason").isNull())
+        .groupBy(*spec.columns, record)
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    winners = first_per_key(variants, keys, spec.tie_order + [record]).select(
+        *keys, record, F.lit(1).cast("long").alias("won")
     )
-    flagged = parsed.withColumn("reason", reason)
-    candidates = flagged.where(F.col("reason").isNull())
-    w = Window.partitionBy(*keys).orderBy(*winner_order(spec.tie_order))
-    ranked = candidates.withColumn(
-        "reason", F.when(F.row_number().over(w) == 1, F.lit("kept")).otherwise(F.lit("duplicate"))
+    marked = variants.join(winners, keys + [record], "left").withColumn(
+        "won", F.coalesce(F.col("won"), F.lit(0).cast("long"))
     )
-    dropped_early = flagged.where(F.col("reason").isNotNull())
-    return ranked.unionByName(dropped_early).select(F.lit(table).alias("table"), "reason", record)
+    kept = marked.where(F.col("won") == 1).select(
+        F.lit(table).alias("table"), F.lit("kept").alias("reason"), record, F.lit(1).cast("long").alias("copies")
+    )
+    duplicates = marked.where(F.col("copies") > F.col("won")).select(
+        F.lit(table).alias("table"),
+        F.lit("duplicate").alias("reason"),
+        record,
+        (F.col("copies") - F.col("won")).alias("copies"),
+    )
+    return dropped_early.unionByName(kept).unionByName(duplicates)
 
 
 def dropped_rows_by_reason_of(raw: dict[str, DataFrame]) -> DataFrame:
     return _union(
         [
-            classify_rows(df, t).groupBy("table", "reason").agg(F.count(F.lit(1)).alias("rows"))
+            classify_rows(df, t).groupBy("table", "reason").agg(F.sum("copies").alias("rows"))
             for t, df in raw.items()
         ]
     )
 
 
 def quarantine_rows(raw: dict[str, DataFrame]) -> DataFrame:
-    """Dropped raw rows, untouched, as JSON records with their table and reason."""
+    """Dropped raw records, untouched (JSON, NULLs kept), with table, reason and copies."""
     frames = [
         classify_rows(df, t)
         .where(F.col("reason") != "kept")
-        .select("table", "reason", F.to_json("raw_record", {"ignoreNullFields": "false"}).alias("raw_record"))
+        .select(
+            "table",
+            "reason",
+            F.to_json("raw_record", {"ignoreNullFields": "false"}).alias("raw_record"),
+            "copies",
+        )
         for t, df in raw.items()
     ]
     return _union(frames)

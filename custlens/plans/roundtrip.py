@@ -30,10 +30,14 @@ def roundtrip_table(source: DataFrame, table: str, path: str) -> DataFrame:
     scanned = read_raw_csv(source.sparkSession, path, table)
     written = source.agg(F.count(F.lit(1)).alias("rows_written"))
     read = scanned.agg(F.count(F.lit(1)).alias("rows_read"))
-    mismatched = (
-        _comparable(scanned, table)
-        .exceptAll(_comparable(source, table))
-        .agg(F.count(F.lit(1)).alias("mismatched"))
+    # Multiset difference as signed counts per distinct row: identical rows
+    # collapse map-side, and nothing is replicated back out.
+    signed = _comparable(scanned, table).withColumn("side", F.lit(1)).unionByName(
+        _comparable(source, table).withColumn("side", F.lit(-1))
+    )
+    surplus = signed.groupBy(*RAW_COLUMNS[table]).agg(F.sum("side").alias("d"))
+    mismatched = surplus.agg(
+        F.coalesce(F.sum(F.greatest(F.col("d"), F.lit(0))), F.lit(0)).cast("long").alias("mismatched")
     )
     return written.crossJoin(read).crossJoin(mismatched).select(
         F.lit(f"raw_{table}").alias("table"), "rows_written", "rows_read", "mismatched"
