@@ -39,8 +39,7 @@ def trim_to_null(c: Column | str) -> Column:
 def lenient_integer(c: Column | str) -> Column:
     """Integer part of signed decimal text ('2.0' -> 2); other text -> NULL."""
     c = _col(c)
-    whole = F.regexp_extract(c, NUMBER_PATTERN, 1)
-    return F.when(c.rlike(NUMBER_PATTERN), whole.try_cast("int"))
+    return F.when(c.rlike(NUMBER_PATTERN), F.substring_index(c, ".", 1).try_cast("int"))
 
 
 def lenient_decimal(c: Column | str) -> Column:
@@ -52,23 +51,26 @@ def lenient_decimal(c: Column | str) -> Column:
 def lenient_timestamp(c: Column | str) -> Column:
     """Date or date-time text read as UTC wall time; impossible dates -> NULL.
 
-    Built from the parsed fields with ``try_make_timestamp`` in UTC, so the
-    result does not depend on the session time zone.
+    One regex validates the layout; the fields then sit at fixed positions.
+    The value is built with ``try_make_timestamp`` in UTC, so it does not
+    depend on the session time zone, and impossible calendar dates give NULL.
     """
     c = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIMESTAMP_PATTERN, i)
+    def digits(pos: int, n: int) -> Column:
+        return F.substring(c, pos, n).cast("int")
 
-    has_time = part(4) != F.lit("")
-    year = part(1).cast("int")
+    has_time = F.length(c) > 10
+    year = digits(1, 4)
     ts = F.try_make_timestamp(
         year,
-        part(2).cast("int"),
-        part(3).cast("int"),
-        F.when(has_time, part(4).cast("int")).otherwise(F.lit(0)),
-        F.when(has_time, part(5).cast("int")).otherwise(F.lit(0)),
-        F.when(has_time, part(6).cast("decimal(8,6)")).otherwise(F.lit(0).cast("decimal(8,6)")),
+        digits(6, 2),
+        digits(9, 2),
+        F.when(has_time, digits(12, 2)).otherwise(F.lit(0)),
+        F.when(has_time, digits(15, 2)).otherwise(F.lit(0)),
+        F.when(has_time, F.substring(c, 18, 9).cast("decimal(8,6)")).otherwise(
+            F.lit(0).cast("decimal(8,6)")
+        ),
         F.lit("UTC"),
     )
     return F.when(c.rlike(TIMESTAMP_PATTERN) & (year >= F.lit(1)), ts)

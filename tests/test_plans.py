@@ -16,9 +16,22 @@ def test_batch_marts_use_no_python(spark, small_dir):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_status_filter_reaches_the_scan(spark, small_dir):
-    text = plan_text(marts.stg_orders(spark, small_dir))
-    assert "PushedFilters" in text and "order_status" in text.split("PushedFilters")[1][:400]
+def test_status_filter_reaches_the_silver_scan(spark, small_dir, scratch):
+    import tempfile
+
+    from custlens.plans.pipeline import read_silver
+    from custlens.sources.lake import write_snapshot
+
+    root = tempfile.mkdtemp(prefix="plans-", dir=scratch)
+    for table, df in marts.Marts.from_raw(spark, small_dir).tables.items():
+        write_snapshot(df, root, "silver", table)
+    stg = marts.Marts(read_silver(spark, root)).stg_orders
+    scans = [line for line in stg._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    orders_scan = [line for line in scans if "order_status" in line][0]
+    pushed = orders_scan.split("PushedFilters: ")[1]
+    assert "Not(In(order_status, [canceled,unavailable]))" in pushed
+    # Only the columns the staging needs are read.
+    assert "order_approved_at" not in orders_scan
 
 
 def test_rfm_tiles_avoid_single_partition_window_over_persons(spark, small_dir):
