@@ -332,7 +332,7 @@ class Marts:
     def latest_profile(self) -> DataFrame:
         return latest_profile_of(self.staged)
 
-    def _build_time(self) -> Column:
+    def build_time(self) -> Column:
         if self.generated_at is None:
             return F.current_timestamp()
         return F.lit(self.generated_at).cast("timestamp")
@@ -344,7 +344,7 @@ class Marts:
             self.latest_profile,
             self.customer_review_features,
             self.customer_basket_payment_features,
-            self._build_time(),
+            self.build_time(),
         )
 
 

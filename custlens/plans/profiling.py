@@ -16,7 +16,7 @@ from custlens.functions.text import lenient_decimal, lenient_integer, lenient_ti
 from custlens.operators.dedupe import first_per_key
 from custlens.operators.keys import any_null, key_json
 from custlens.plans.cleaning import SPECS
-from custlens.settings import lake_root
+from custlens.settings import checkpoint_dir, lake_root
 from custlens.sources.lake import write_snapshot
 from custlens.sources.raw import RAW_COLUMNS, TABLE_NAMES, read_raw_table, read_raw_tables
 
@@ -215,29 +215,29 @@ def classify_rows(raw: DataFrame, table: str) -> DataFrame:
     return dropped_early.unionByName(kept).unionByName(duplicates)
 
 
-def dropped_rows_by_reason_of(raw: dict[str, DataFrame]) -> DataFrame:
+def classify_all(raw: dict[str, DataFrame]) -> DataFrame:
+    """Outcomes of every raw table, raw records as JSON text (NULLs kept)."""
     return _union(
         [
-            classify_rows(df, t).groupBy("table", "reason").agg(F.sum("copies").alias("rows"))
+            classify_rows(df, t).withColumn(
+                "raw_record", F.to_json("raw_record", {"ignoreNullFields": "false"})
+            )
             for t, df in raw.items()
         ]
     )
 
 
-def quarantine_rows(raw: dict[str, DataFrame]) -> DataFrame:
-    """Dropped raw records, untouched (JSON, NULLs kept), with table, reason and copies."""
-    frames = [
-        classify_rows(df, t)
-        .where(F.col("reason") != "kept")
-        .select(
-            "table",
-            "reason",
-            F.to_json("raw_record", {"ignoreNullFields": "false"}).alias("raw_record"),
-            "copies",
-        )
-        for t, df in raw.items()
-    ]
-    return _union(frames)
+def reason_counts(classified: DataFrame) -> DataFrame:
+    return classified.groupBy("table", "reason").agg(F.sum("copies").alias("rows"))
+
+
+def dropped_rows_by_reason_of(raw: dict[str, DataFrame]) -> DataFrame:
+    return reason_counts(classify_all(raw))
+
+
+def quarantine_rows(classified: DataFrame) -> DataFrame:
+    """Dropped raw records, untouched, with table, reason and copies."""
+    return classified.where(F.col("reason") != "kept")
 
 
 # -- jobs over raw extracts ----------------------------------------------------------
@@ -280,5 +280,8 @@ def dropped_rows_by_reason(spark: SparkSession, source_dir: str, output_root: st
     """
     raw = read_raw_tables(spark, source_dir)
     root = output_root or lake_root(spark)
-    write_snapshot(quarantine_rows(raw), root, "quarantine", "dropped_rows")
-    return dropped_rows_by_reason_of(raw)
+    checkpoint_dir(spark)
+    # Classified once; the quarantine write and the counts both read it.
+    classified = classify_all(raw).checkpoint(eager=True)
+    write_snapshot(quarantine_rows(classified), root, "quarantine", "dropped_rows")
+    return reason_counts(classified)

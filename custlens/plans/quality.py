@@ -9,6 +9,7 @@ results are brought to the driver, to decide whether to stop a run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from custlens.functions.scoring import SEGMENTS
 from custlens.operators.keys import any_null, key_struct
 from custlens.plans.cleaning import KEYS
-from custlens.plans.marts import PERSON, Marts
+from custlens.plans.marts import PERSON, Marts, assemble_customer_360
 from custlens.settings import checkpoint_dir
 
 ACCEPTED_STATUSES = [
@@ -287,18 +288,31 @@ def failed_checks(report_rows) -> list[str]:
 def silver_and_gold(m: Marts) -> dict[str, DataFrame]:
     """The nine checked tables built from one set of cleaned tables.
 
-    Each table is read by several checks, so all nine are materialised once
-    (checkpoints) instead of being rebuilt per check.
+    Each table is read by several checks, so all are materialised once
+    (checkpoints, taken side by side); customer_360 is then assembled from
+    the materialised feature tables instead of rebuilding them.
     """
     checkpoint_dir(m.tables["orders"].sparkSession)
-    tables = {
+    m.staged  # read by every gold mart: materialise it first
+    first = {
         **{t: m.tables[t] for t in SILVER_TABLES},
         "customer_rfm": m.customer_rfm,
         "customer_review_features": m.customer_review_features,
         "customer_basket_payment_features": m.customer_basket_payment_features,
-        "customer_360": m.customer_360,
+        "latest_profile": m.latest_profile,
     }
-    return {t: df.checkpoint(eager=True) for t, df in tables.items()}
+    with ThreadPoolExecutor(max_workers=len(first)) as pool:
+        done = {t: pool.submit(df.checkpoint, True) for t, df in first.items()}
+        tables = {t: f.result() for t, f in done.items()}
+    wide = assemble_customer_360(
+        tables["customer_rfm"],
+        tables.pop("latest_profile"),
+        tables["customer_review_features"],
+        tables["customer_basket_payment_features"],
+        m.build_time(),
+    )
+    tables["customer_360"] = wide.checkpoint(eager=True)
+    return tables
 
 
 # -- jobs over raw extracts ----------------------------------------------------------
