@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custlens.functions.dates import utc_month_start
+from custlens.functions.dates import utc_day_number, utc_month_start
 from custlens.functions.numeric import cents, exact_ratio, rounded_money
 from custlens.plans.marts import PERSON, Marts
 
@@ -212,6 +212,73 @@ def multi_order_reviews_of(m: Marts) -> DataFrame:
     return per_review.where(F.col("orders") >= 2)
 
 
+def delivery_performance_of(m: Marts) -> DataFrame:
+    """Late deliveries per UTC purchase month and order state.
+
+    Delivered eligible orders with both a delivery date and an estimate
+    count; an order is late when its UTC delivery day is after the UTC day
+    of its estimate.
+    """
+    dates = m.tables["orders"].select(
+        "order_id", "order_delivered_customer_date", "order_estimated_delivery_date"
+    )
+    delivered = (
+        m.stg_orders.where(
+            (F.col("order_status") == "delivered") & F.col("order_purchase_timestamp").isNotNull()
+        )
+        .select("order_id", "customer_state", utc_month_start("order_purchase_timestamp").alias("month"))
+        .join(dates, "order_id")
+        .where(
+            F.col("order_delivered_customer_date").isNotNull()
+            & F.col("order_estimated_delivery_date").isNotNull()
+        )
+    )
+    days_late = utc_day_number("order_delivered_customer_date") - utc_day_number(
+        "order_estimated_delivery_date"
+    )
+    per_group = delivered.groupBy("month", "customer_state").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(days_late > 0).alias("late_orders"),
+        F.sum(F.when(days_late > 0, days_late)).alias("late_days"),
+    )
+    return per_group.select(
+        "month",
+        "customer_state",
+        "delivered_orders",
+        "late_orders",
+        exact_ratio("late_orders", "delivered_orders", 4).alias("late_share"),
+        exact_ratio("late_days", "late_orders", 2).alias("avg_days_late"),
+    )
+
+
+def seller_concentration_of(m: Marts, n: int = 20) -> DataFrame:
+    """The ``n`` sellers with the most item revenue on eligible orders.
+
+    Revenue is the sum of item prices; the share is of all item revenue on
+    eligible orders, and the cumulative share runs down the ranking.  Seller
+    totals are partial aggregates, so a seller holding a large share of item
+    rows is reduced map-side.
+    """
+    items = m.tables["order_items"].join(m.staged.select("order_id"), "order_id", "left_semi")
+    sellers = items.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum(cents("price")).alias("revenue_cents")
+    )
+    total = items.agg(F.sum(cents("price")).alias("total_cents"))
+    order = [F.col("revenue_cents").desc_nulls_last(), F.col("seller_id").asc_nulls_last()]
+    top = sellers.orderBy(*order).limit(n)
+    # At most n rows remain, so the running window over them is cheap.
+    running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = top.crossJoin(F.broadcast(total)).select(
+        F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"),
+        "seller_id",
+        "items",
+        rounded_money("revenue_cents").alias("revenue"),
+        exact_ratio("revenue_cents", "total_cents", 4).alias("revenue_share"),
+        exact_ratio(F.sum("revenue_cents").over(running), "total_cents", 4).alias("cumulative_share"),
+    )
+    return ranked
+
+
 # -- approximate ---------------------------------------------------------------
 
 def approx_person_count_of(m: Marts, rsd: float = 0.005) -> DataFrame:
@@ -313,6 +380,16 @@ def multi_order_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return multi_order_reviews_of(Marts.from_raw(spark, source_dir))
 
 
+def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of delivered orders that arrived late, per month and state."""
+    return delivery_performance_of(Marts.from_raw(spark, source_dir))
+
+
+def seller_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 sellers with the most item revenue, with revenue shares."""
+    return seller_concentration_of(Marts.from_raw(spark, source_dir))
+
+
 def approx_person_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct persons with an eligible order."""
     return approx_person_count_of(Marts.from_raw(spark, source_dir))

@@ -113,3 +113,27 @@ MULTI_ORDER_REVIEWS_SQL = with_marts(
 FROM clean_order_reviews r LEFT JOIN stg_orders s ON r.order_id = s.order_id
 GROUP BY r.review_id HAVING count(DISTINCT r.order_id) >= 2"""
 )
+
+DELIVERY_PERFORMANCE_SQL = with_marts(
+    f"""SELECT month, customer_state, CAST(count(*) AS BIGINT) AS delivered_orders,
+  CAST(count(*) FILTER (WHERE late > 0) AS BIGINT) AS late_orders,
+  {ratio('count(*) FILTER (WHERE late > 0)', 'count(*)', 4)} AS late_share,
+  {ratio('sum(late) FILTER (WHERE late > 0)', 'count(*) FILTER (WHERE late > 0)', 2)} AS avg_days_late
+FROM (SELECT CAST(date_trunc('month', s.order_purchase_timestamp) AS DATE) AS month, s.customer_state,
+        date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS late
+      FROM stg_orders s JOIN clean_orders o ON s.order_id = o.order_id
+      WHERE s.order_status = 'delivered' AND s.order_purchase_timestamp IS NOT NULL
+        AND o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL)
+GROUP BY month, customer_state"""
+)
+
+SELLER_CONCENTRATION_SQL = with_marts(
+    f"""SELECT CAST(row_number() OVER (ORDER BY revenue_cents DESC NULLS LAST, seller_id ASC NULLS LAST) AS BIGINT) AS rank,
+  seller_id, items, {money('revenue_cents')} AS revenue,
+  {ratio('revenue_cents', 'total_cents', 4)} AS revenue_share,
+  {ratio('sum(revenue_cents) OVER (ORDER BY revenue_cents DESC NULLS LAST, seller_id ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)', 'total_cents', 4)} AS cumulative_share
+FROM (SELECT i.seller_id, CAST(count(*) AS BIGINT) AS items, sum({cents('i.price')}) AS revenue_cents
+      FROM clean_order_items i WHERE i.order_id IN (SELECT order_id FROM stg_orders) GROUP BY i.seller_id) s,
+     (SELECT sum({cents('price')}) AS total_cents FROM clean_order_items WHERE order_id IN (SELECT order_id FROM stg_orders)) t
+ORDER BY revenue_cents DESC NULLS LAST, seller_id ASC NULLS LAST LIMIT 20"""
+)
