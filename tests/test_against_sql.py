@@ -47,3 +47,26 @@ def test_query_matches_reference_sql(spark, source, module, query, const):
     plan = importlib.import_module(f"custlens.plans.{module}")
     sql = getattr(importlib.import_module(f"custlens.plans.{module}_sql"), const)
     assert_same_rows(getattr(plan, query)(spark, source_dir), con, sql)
+
+
+def test_customer_360_matches_sql_apart_from_build_time(spark, source):
+    from custlens.plans.marts import CUSTOMER_360_COLUMNS, Marts
+    from custlens.plans.marts_sql import CUSTOMER_360_FEATURES_SQL
+
+    source_dir, con = source
+    wide = Marts.from_raw(spark, source_dir, share_staging=True).customer_360
+    assert wide.columns == CUSTOMER_360_COLUMNS
+    assert wide.select("feature_generated_at").distinct().count() == 1
+    assert_same_rows(wide.drop("feature_generated_at"), con, CUSTOMER_360_FEATURES_SQL)
+
+
+def test_published_customer_360_is_the_gold_table(spark, small_dir, scratch):
+    import tempfile
+
+    from custlens.plans.pipeline import publish_customer_360
+
+    root = tempfile.mkdtemp(prefix="gold-", dir=scratch)
+    published = publish_customer_360(spark, small_dir, output_root=root)
+    again = spark.read.parquet(f"{root}/gold/customer_360")
+    assert published.count() == again.count() > 0
+    assert published.select("feature_generated_at").distinct().count() == 1
