@@ -14,11 +14,14 @@ LAKE_ROOT_CONF = "custlens.lake.root"
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory, set from the warehouse if unset."""
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the server-side setting applies
+        return configured or ""
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = warehouse_dir(spark) + "/_checkpoints"
     sc.setCheckpointDir(configured)

@@ -95,8 +95,12 @@ def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
     value can crowd one partition, and the same on a retried scan, so no
     pre-sort is needed as it is for a round-robin shuffle.
     """
-    minimum = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < minimum:
+    try:
+        minimum = minimum or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave as is
+        return df
+    if splits < minimum:
         return df.repartition(minimum, F.monotonically_increasing_id())
     return df
 
