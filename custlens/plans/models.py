@@ -180,6 +180,21 @@ def fit_churn_model(tables: dict[str, DataFrame], horizon_days: int = 90) -> tup
     return churn_pipeline().fit(labelled), labelled
 
 
+def held_out_churn_auc(tables: dict[str, DataFrame], horizon_days: int = 90, buckets: int = 5) -> float:
+    """Area under the ROC curve on persons the model did not train on.
+
+    Persons are split by a hash of their id: one bucket in ``buckets`` is
+    held out, the rest train the same pipeline.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    _, labelled = fit_churn_model(tables, horizon_days)
+    bucket = F.pmod(F.xxhash64(PERSON), F.lit(buckets))
+    model = churn_pipeline().fit(labelled.where(bucket != 0))
+    scored = model.transform(labelled.where(bucket == 0))
+    return BinaryClassificationEvaluator(labelCol="label").evaluate(scored)
+
+
 def score_churn(model: PipelineModel, c360: DataFrame) -> DataFrame:
     scored = model.transform(churn_features(c360))
     p = vector_to_array("probability")[1]
@@ -205,17 +220,20 @@ CLUSTER_FEATURES = [
 ]
 
 
-def cluster_persons(c360: DataFrame, k: int = 5) -> DataFrame:
-    """k-means cluster of every non-NULL person on standardised features."""
-    features = churn_features(c360)
-    pipeline = Pipeline(
+def cluster_pipeline(k: int = 5) -> Pipeline:
+    return Pipeline(
         stages=[
             VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
             KMeans(k=k, seed=SEED, maxIter=40, featuresCol="features", predictionCol="cluster"),
         ]
     )
-    assigned = pipeline.fit(features).transform(features)
+
+
+def cluster_persons(c360: DataFrame, k: int = 5) -> DataFrame:
+    """k-means cluster of every non-NULL person on standardised features."""
+    features = churn_features(c360)
+    assigned = cluster_pipeline(k).fit(features).transform(features)
     return assigned.select(
         PERSON,
         F.col("cluster").cast("int").alias("cluster"),

@@ -41,3 +41,24 @@ def test_clusters_cover_every_person(spark, small_dir):
     clusters = models.customer_feature_clusters(spark, small_dir)
     assert clusters.where(F.col("cluster").isNull()).count() == 0
     assert clusters.select("cluster").distinct().count() > 1
+
+
+def test_churn_model_beats_chance_on_held_out_persons(spark):
+    source = os.path.join(data_root(), "sf0.01")
+    auc = models.held_out_churn_auc(cleaning.read_clean_tables(spark, source))
+    assert auc >= 0.6
+
+
+def test_every_person_sits_in_its_nearest_cluster(spark, small_dir):
+    import numpy as np
+
+    from custlens.plans.marts import Marts
+
+    features = models.churn_features(Marts.from_raw(spark, small_dir).customer_360)
+    fitted = models.cluster_pipeline().fit(features)
+    centers = np.array(fitted.stages[-1].clusterCenters())
+    rows = fitted.transform(features).select("features", "cluster").collect()
+    for r in rows:
+        point = r.features.toArray()
+        nearest = int(np.argmin(((centers - point) ** 2).sum(axis=1)))
+        assert nearest == r.cluster
