@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from custlens.plans.pipeline import run_refresh
 from custlens.plans.quality import QualityGateFailed
+from custlens.settings import RECOMMENDED_CONTEXT_CONF, apply_defaults
 from custlens.sources.raw_source import RawSource
 
 
@@ -28,7 +29,11 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--root", required=True, help="root of the bronze, silver and gold layers")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("custlens-refresh").getOrCreate()
+    builder = SparkSession.builder.appName("custlens-refresh")
+    for key, value in RECOMMENDED_CONTEXT_CONF.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
+    apply_defaults(spark)
     try:
         result = run_refresh(spark, RawSource(args.source, args.format, args.pattern), args.root)
     except QualityGateFailed as err:
