@@ -13,12 +13,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custlens.functions.scoring import SEGMENTS
-from custlens.operators.keys import any_null, key_struct
+from custlens.operators.keys import any_null
 from custlens.plans.cleaning import KEYS
 from custlens.plans.marts import PERSON, Marts, assemble_customer_360
 from custlens.settings import checkpoint_dir
