@@ -184,3 +184,15 @@ def test_marts_from_silver_match_published_gold(spark, refreshed):
     marts = Marts(pipeline.read_silver(spark, root))
     published = spark.read.parquet(f"{root}/gold/customer_rfm")
     assert marts.customer_rfm.exceptAll(published).count() == 0
+
+
+def test_snapshots_store_microsecond_timestamps(refreshed):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    _, root, _ = refreshed
+    files = glob.glob(f"{root}/bronze/orders/*.parquet")
+    assert files
+    column = pq.read_schema(files[0]).field("order_purchase_timestamp")
+    assert str(column.type).startswith("timestamp[us")
