@@ -32,13 +32,22 @@ def merge_into_silver(spark: SparkSession, root: str, table: str, raw_batch: Dat
     the write never reads the files it overwrites.  Returns the new table.
     """
     spec = SPECS[table]
+    keys = list(spec.keys)
     incoming = spec.clean(raw_batch)
     existing = current_silver(spark, root, table)
-    if existing is not None:
-        incoming = first_per_key(
-            existing.unionByName(incoming), list(spec.keys), spec.tie_order
-        )
+    if existing is None:
+        merged = incoming
+    else:
+        # Only keys present in the batch can change their winner: those are
+        # re-ranked together with the batch, the rest pass through.  Both
+        # joins take just the batch's key set on their right side, which
+        # Spark broadcasts when it is small, leaving the table unshuffled.
+        batch_keys = incoming.select(*keys)
+        untouched = existing.join(batch_keys, keys, "left_anti")
+        touched = existing.join(batch_keys, keys, "left_semi")
+        winners = first_per_key(touched.unionByName(incoming), keys, spec.tie_order)
+        merged = untouched.unionByName(winners)
     checkpoint_dir(spark)
-    merged = incoming.checkpoint(eager=True)
+    merged = merged.checkpoint(eager=True)
     write_snapshot(merged, root, "silver", table)
     return read_layer_table(spark, root, "silver", table)
