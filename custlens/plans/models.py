@@ -113,11 +113,16 @@ CHURN_FEATURES = [
 ]
 
 
-def churn_features(c360: DataFrame) -> DataFrame:
-    """Numeric model inputs from customer_360; absent feature groups become 0 plus a flag."""
+def churn_features(c360: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Numeric model inputs from customer_360; absent feature groups become 0 plus a flag.
+
+    ``keep`` names customer_360 columns to carry through unchanged, as
+    ``shown_<name>``.
+    """
     f = F.col
     return c360.where(f(PERSON).isNotNull()).select(
         PERSON,
+        *[f(c).alias(f"shown_{c}") for c in keep or []],
         F.coalesce(f("recency_days"), F.lit(0)).cast("double").alias("recency_days"),
         f("frequency").cast("double").alias("frequency"),
         F.log1p(F.greatest(f("monetary"), F.lit(0.0))).alias("log_monetary"),
@@ -232,16 +237,13 @@ def cluster_pipeline(k: int = 5) -> Pipeline:
 
 def cluster_persons(c360: DataFrame, k: int = 5) -> DataFrame:
     """k-means cluster of every non-NULL person on standardised features."""
-    features = churn_features(c360)
+    shown = ["recency_days", "frequency", "monetary", "avg_review_score", "avg_basket_size"]
+    features = churn_features(c360, keep=shown)
     assigned = cluster_pipeline(k).fit(features).transform(features)
     return assigned.select(
         PERSON,
         F.col("cluster").cast("int").alias("cluster"),
-        "recency_days",
-        "frequency",
-        F.expm1("log_monetary").alias("monetary"),
-        "avg_review_score",
-        "avg_basket_size",
+        *[F.col(f"shown_{c}").alias(c) for c in shown],
     )
 
 
