@@ -5,17 +5,23 @@ the current silver table; for every key the winner is again the first row
 by the non-key columns ascending, NULLs last.  Because that winner is a
 minimum over all rows ever seen, merging batches in any order, or the same
 batch twice, gives exactly the full-rebuild table.
+
+Two layouts are supported.  A plain table is rewritten whole on each merge.
+A table partitioned by a hash bucket of its key
+(:func:`merge_into_bucketed_silver`) has only the buckets the batch touches
+read, re-ranked and replaced; the rest of the table is not read or written.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from custlens.operators.dedupe import first_per_key
 from custlens.plans.cleaning import SPECS
 from custlens.settings import checkpoint_dir
-from custlens.sources.lake import read_layer_table, write_snapshot
+from custlens.sources.lake import BUCKET_COLUMN, layer_path, read_layer_table, write_snapshot
 
 
 def current_silver(spark: SparkSession, root: str, table: str) -> DataFrame | None:
@@ -51,3 +57,37 @@ def merge_into_silver(spark: SparkSession, root: str, table: str, raw_batch: Dat
     merged = merged.checkpoint(eager=True)
     write_snapshot(merged, root, "silver", table)
     return read_layer_table(spark, root, "silver", table)
+
+
+def key_bucket(keys: list[str], buckets: int) -> Column:
+    """Hash bucket (0 .. buckets-1) of a key; the same key always lands in one."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def merge_into_bucketed_silver(
+    spark: SparkSession, root: str, table: str, raw_batch: DataFrame, buckets: int = 256
+) -> DataFrame:
+    """Merge ``raw_batch`` into a silver table partitioned by key bucket.
+
+    Only the buckets holding the batch's keys are read (partition pruning),
+    re-ranked with the batch and replaced (dynamic partition overwrite).
+    The touched bucket numbers -- at most ``buckets`` integers -- are the
+    only thing brought to the driver.  ``buckets`` must stay the same for
+    the life of the table.  Returns the whole merged table.
+    """
+    spec = SPECS[table]
+    keys = list(spec.keys)
+    incoming = spec.clean(raw_batch).withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
+    path = layer_path(root, "silver", table)
+    try:
+        existing = spark.read.option("basePath", path).parquet(path)
+    except AnalysisException:
+        existing = None
+    merged = incoming
+    if existing is not None:
+        touched = [r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()]
+        current = existing.where(F.col(BUCKET_COLUMN).isin(touched)).select(*incoming.columns)
+        merged = first_per_key(current.unionByName(incoming), keys, spec.tie_order)
+    checkpoint_dir(spark)
+    write_snapshot(merged.checkpoint(eager=True), root, "silver", table, partition_by=BUCKET_COLUMN)
+    return read_layer_table(spark, root, "silver", table)

@@ -14,14 +14,28 @@ def layer_path(root: str, layer: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}"
 
 
-def write_snapshot(df: DataFrame, root: str, layer: str, table: str) -> str:
-    """Replace ``<root>/<layer>/<table>`` with ``df``; returns the path."""
+# Partition column of tables laid out by key hash (see custlens.plans.upsert);
+# readers drop it, so such a table reads like any other.
+BUCKET_COLUMN = "key_bucket"
+
+
+def write_snapshot(
+    df: DataFrame, root: str, layer: str, table: str, partition_by: str | None = None
+) -> str:
+    """Replace ``<root>/<layer>/<table>`` with ``df``; returns the path.
+
+    With ``partition_by``, only the partitions present in ``df`` are
+    replaced (dynamic partition overwrite); the others are kept.
+    """
     spark = df.sparkSession
     path = layer_path(root, layer, table)
     previous = spark.conf.get("spark.sql.parquet.outputTimestampType")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     try:
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+        writer.parquet(path)
     finally:
         spark.conf.set("spark.sql.parquet.outputTimestampType", previous)
     return path
@@ -34,4 +48,4 @@ def publish_table(df: DataFrame, root: str, layer: str, table: str) -> DataFrame
 
 
 def read_layer_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
-    return spark.read.parquet(layer_path(root, layer, table))
+    return spark.read.parquet(layer_path(root, layer, table)).drop(BUCKET_COLUMN)

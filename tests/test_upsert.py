@@ -20,3 +20,28 @@ def test_merge_in_any_order_equals_full_clean(spark, scratch, odd_dir):
         full = SPECS[table].clean(raw)
         assert final.exceptAll(full).count() == 0, table
         assert full.exceptAll(final).count() == 0, table
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch, odd_dir):
+    import os
+
+    from custlens.plans.upsert import merge_into_bucketed_silver
+
+    root = tempfile.mkdtemp(prefix="upsert-", dir=scratch)
+    table = "order_payments"
+    raw = read_raw_table(spark, odd_dir, table)
+    a, b = raw.randomSplit([0.7, 0.3], seed=5)
+    merge_into_bucketed_silver(spark, root, table, a, buckets=64)
+    folder = os.path.join(root, "silver", table)
+    before = {d: sorted(os.listdir(os.path.join(folder, d))) for d in os.listdir(folder) if d.startswith("key_bucket=")}
+    # A one-row batch touches a single bucket; every other bucket's files stay as they were.
+    one = b.limit(1)
+    merge_into_bucketed_silver(spark, root, table, one, buckets=64)
+    after = {d: sorted(os.listdir(os.path.join(folder, d))) for d in os.listdir(folder) if d.startswith("key_bucket=")}
+    changed = [d for d in after if after[d] != before.get(d)]
+    assert len(changed) <= 1
+    full = SPECS[table].clean(raw)
+    for _ in range(2):  # the second merge of the same batch changes nothing
+        got = merge_into_bucketed_silver(spark, root, table, b, buckets=64)
+        assert got.columns == full.columns
+        assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
