@@ -69,11 +69,12 @@ def merge_into_bucketed_silver(
 ) -> DataFrame:
     """Merge ``raw_batch`` into a silver table partitioned by key bucket.
 
-    Only the buckets holding the batch's keys are read (partition pruning),
+    Only the buckets holding the batch's keys are read -- a semi-join on the
+    partition column with the touched bucket numbers (at most ``buckets``
+    rows, broadcast) lets Spark prune the other partitions at run time --
     re-ranked with the batch and replaced (dynamic partition overwrite).
-    The touched bucket numbers -- at most ``buckets`` integers -- are the
-    only thing brought to the driver.  ``buckets`` must stay the same for
-    the life of the table.  Returns the whole merged table.
+    ``buckets`` must stay the same for the life of the table.  Returns the
+    whole merged table.
     """
     spec = SPECS[table]
     keys = list(spec.keys)
@@ -85,8 +86,8 @@ def merge_into_bucketed_silver(
         existing = None
     merged = incoming
     if existing is not None:
-        touched = [r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()]
-        current = existing.where(F.col(BUCKET_COLUMN).isin(touched)).select(*incoming.columns)
+        touched = F.broadcast(incoming.select(BUCKET_COLUMN).distinct())
+        current = existing.join(touched, BUCKET_COLUMN, "left_semi").select(*incoming.columns)
         merged = first_per_key(current.unionByName(incoming), keys, spec.tie_order)
     checkpoint_dir(spark)
     write_snapshot(merged.checkpoint(eager=True), root, "silver", table, partition_by=BUCKET_COLUMN)
