@@ -16,7 +16,7 @@ import regex
 
 #: The split pattern of byte-level BPE vocabularies.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pieces that one process remembers; the memory is emptied when it is full.
+#: Pieces that one process remembers by default, at about 200 bytes each; the memory is emptied when it is full.
 REMEMBERED = 500_000
 
 _SPACE_AFTER_SPACE = re.compile(r"\s[ \n]|\0")
@@ -41,12 +41,12 @@ def pieces(text: str, special: re.Pattern | None) -> list[str]:
 class PieceIds:
     """Token ids of pieces as packed bytes, encoded together when first met."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], special: re.Pattern | None):
-        self._encode, self._special, self._known = encode, special, {}
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], special: re.Pattern | None, remembered: int = REMEMBERED):
+        self._encode, self._special, self._remembered, self._known = encode, special, remembered, {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The packed ids of each text; a null text has none."""
-        if len(self._known) > REMEMBERED:
+        if len(self._known) > self._remembered:
             self._known.clear()
         split = [pieces(text, self._special) if text else [] for text in texts]
         new = list(set().union(*split) - self._known.keys())

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -126,16 +127,21 @@ def _memory(definition: str, width: int) -> PieceIds:
         tokenize = tokenizer.model.tokenize
 
         def ids(text: str) -> list[int]:
-            return [t.id for word in PATTERN.findall(text) for t in tokenize(word.encode().decode("latin-1").translate(alphabet))]
+            # Letters after at most one space are a single word; an ASCII text equals its bytes.
+            split = [text] if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()) else PATTERN.findall(text)
+            return [t.id for word in split for t in tokenize((word if word.isascii() else word.encode().decode("latin-1")).translate(alphabet))]
 
         def encode(found: list[str]) -> Iterator[bytes]:
             for piece in found:
-                parts = marks.split(piece) if marks else [piece]
-                own = [i for k, part in enumerate(parts) for i in ([special[part]] if k % 2 else ids(part))]
-                yield np.array(own, dtype=f"<u{width}").tobytes()
+                if marks and marks.search(piece):
+                    parts = marks.split(piece)
+                    own = [i for k, part in enumerate(parts) for i in ([special[part]] if k % 2 else ids(part))]
+                else:
+                    own = ids(piece)
+                yield array("H" if width == 2 else "I", own).tobytes()
 
         _loaded.clear()
-        _loaded[key] = PieceIds(encode, marks)
+        _loaded[key] = PieceIds(encode, marks, remembered=1_000_000)
     return _loaded[key]
 
 
