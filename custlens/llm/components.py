@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Links that one task handles with ease; small graphs take few tasks and files.
+ROWS_PER_PARTITION = 250_000
+
 
 def _hang_on_least(links: DataFrame, larger_only: bool) -> DataFrame:
     """Link each node's neighbours to the least node around it.
@@ -38,9 +41,10 @@ def components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     links = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     links = links.distinct().checkpoint()
+    partitions = 1 + links.count() // ROWS_PER_PARTITION  # no step makes more links
     shape = None
     while True:
-        links = _hang_on_least(_hang_on_least(links, True), False).checkpoint()
+        links = _hang_on_least(_hang_on_least(links, True), False).coalesce(partitions).checkpoint()
         # Stars only: no node is both above one and below another.
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == shape:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlens.llm import words
-from custlens.llm.components import components
+from custlens.llm.components import ROWS_PER_PARTITION, components
 
 WIDTH = 5
 BANDS = 25
@@ -32,6 +32,8 @@ BAND_BINS = 5
 BINS = BANDS * BAND_BINS
 #: Documents are linked when the shared part of both sets is at least this per cent of their union.
 LEAST_PERCENT = 85
+#: The share of a round's pairs that must be linked for another round.
+LEAST_YIELD = 0.02
 
 _BIN_EDGES = np.array([2**64 * k // BINS for k in range(BINS)] + [2**64 - 1], dtype=np.uint64)
 _BORROW = np.array([np.random.default_rng(k).permutation(BINS) for k in range(BINS)])
@@ -135,8 +137,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
+        tested = pairs.count()
+        pairs = pairs.coalesce(1 + tested // ROWS_PER_PARTITION)
         new = confirm(pairs, sets).checkpoint()
-        if new.isEmpty():
+        linked = new.count()
+        if not linked:
+            break
+        if linked < LEAST_YIELD * tested and found is not None:
+            found = found.union(new)
             break
         tried = pairs if tried is None else tried.union(pairs)
         found = new if found is None else found.union(new)
