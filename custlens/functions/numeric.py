@@ -19,8 +19,8 @@ def _col(c: Column | str) -> Column:
 
 
 def cents(c: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """A money double as a whole number of minor units (long)."""
-    return F.round(_col(c) * F.lit(10**scale)).cast("long")
+    """A money double as a whole number of minor units; NULL from 10^36 units up."""
+    return F.round(_col(c) * F.lit(10**scale)).try_cast("decimal(36,0)")
 
 
 def money_from_cents(c: Column | str, scale: int = MONEY_SCALE) -> Column:

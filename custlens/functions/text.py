@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign, digits, optionally a dot followed by digits.
-NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
+# Optional sign, digits, optionally a dot followed by digits.  ``\z`` is the very
+# end; ``$`` would also match before a final line break.
+NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 
 # YYYY-MM-DD, optionally followed by a space or T and HH:MM:SS with up to six
 # fractional digits.
 TIMESTAMP_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?))?$"
+    r"(?:[ T]([0-9]{2}):([0-9]{2}):([0-5][0-9](?:\.[0-9]{1,6})?))?\z"
 )
 
 
@@ -58,7 +59,7 @@ def lenient_timestamp(c: Column | str) -> Column:
     c = _col(c)
 
     def digits(pos: int, n: int) -> Column:
-        return F.substring(c, pos, n).cast("int")
+        return F.substring(c, pos, n).try_cast("int")
 
     has_time = F.length(c) > 10
     year = digits(1, 4)
@@ -68,7 +69,7 @@ def lenient_timestamp(c: Column | str) -> Column:
         digits(9, 2),
         F.when(has_time, digits(12, 2)).otherwise(F.lit(0)),
         F.when(has_time, digits(15, 2)).otherwise(F.lit(0)),
-        F.when(has_time, F.substring(c, 18, 9).cast("decimal(8,6)")).otherwise(
+        F.when(has_time, F.substring(c, 18, 9).try_cast("decimal(8,6)")).otherwise(
             F.lit(0).cast("decimal(8,6)")
         ),
         F.lit("UTC"),

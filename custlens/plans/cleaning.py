@@ -15,7 +15,7 @@ displaces a valid one, and a key that fails its cast removes the row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -153,8 +153,26 @@ def clean_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {t: SPECS[t].clean(df) for t, df in raw.items()}
 
 
-def read_clean_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {t: SPECS[t].clean(read_raw_table(spark, source_dir, t)) for t in TABLE_NAMES}
+class CleanTables(Mapping):
+    """Cleaned tables by name, each opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self._spark, self._source_dir, self._open = spark, source_dir, {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._open:
+            self._open[table] = SPECS[table].clean(read_raw_table(self._spark, self._source_dir, table))
+        return self._open[table]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(TABLE_NAMES)
+
+    def __len__(self) -> int:
+        return len(TABLE_NAMES)
+
+
+def read_clean_tables(spark: SparkSession, source_dir: str) -> Mapping[str, DataFrame]:
+    return CleanTables(spark, source_dir)
 
 
 def _clean_job(table: str) -> Callable[[SparkSession, str], DataFrame]:

@@ -34,10 +34,6 @@ PERSON_PAYMENT_FEATURES_SQL = with_marts("SELECT * FROM person_payment_features"
 
 CUSTOMER_REVIEW_FEATURES_SQL = with_marts("SELECT * FROM customer_review_features")
 
-CUSTOMER_BASKET_PAYMENT_FEATURES_SQL = with_marts(
-    "SELECT * FROM customer_basket_payment_features"
-)
-
 LATEST_PROFILE_SQL = with_marts("SELECT * FROM latest_profile")
 
 # customer_360 without its build-time column, which is the clock by default.

@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from custlens.operators.dedupe import first_per_key
 from custlens.plans.cleaning import SPECS
 from custlens.settings import checkpoint_dir
-from custlens.sources.lake import BUCKET_COLUMN, layer_path, read_layer_table, write_snapshot
+from custlens.sources.lake import BUCKET_COLUMN, is_missing_path, layer_path, read_layer_table, write_snapshot
 
 
 def current_silver(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     try:
         return read_layer_table(spark, root, "silver", table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
 
 
@@ -82,7 +84,9 @@ def merge_into_bucketed_silver(
     path = layer_path(root, "silver", table)
     try:
         existing = spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         existing = None
     merged = incoming
     if existing is not None:

@@ -7,9 +7,15 @@ write.  Timestamps are written at microsecond precision.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing lies at its path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def layer_path(root: str, layer: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}"
 

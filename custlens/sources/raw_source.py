@@ -8,7 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.sources.raw import CSV_OPTIONS, TABLE_NAMES, raw_schema, spread
+from custlens.sources.lake import is_missing_path
+from custlens.sources.raw import CSV_OPTIONS, TABLE_NAMES, raw_schema
 
 
 @dataclass(frozen=True)
@@ -28,29 +29,26 @@ class RawSource:
         default = "raw_{table}.parquet" if self.format == "parquet" else "{table}.csv"
         return f"{self.location.rstrip('/')}/{(self.pattern or default).format(table=table)}"
 
-    def read(self, spark: SparkSession, table: str, tolerant: bool = False) -> DataFrame:
-        """Read one extract with its all-text schema.
-
-        ``tolerant`` skips unreadable (for example zero-byte) files instead of
-        failing, which the source audit uses to count them as empty; such a
-        read is only counted, so it is not spread over the cluster.
-        """
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """Read one extract with its all-text schema."""
         reader = spark.read.schema(raw_schema(table))
-        if tolerant:
-            reader = reader.option("ignoreCorruptFiles", "true")
         if self.format == "parquet":
-            df = reader.parquet(self.path(table))
-        else:
-            df = reader.options(**CSV_OPTIONS).csv(self.path(table))
-        return df if tolerant else spread(df)
+            return reader.parquet(self.path(table))
+        return reader.options(**CSV_OPTIONS).csv(self.path(table))
 
     def row_counts(self, spark: SparkSession, tables: list[str] = TABLE_NAMES) -> DataFrame:
-        """Data rows per expected extract; a missing extract counts 0."""
+        """Data rows per expected extract.
+
+        A missing extract and a file of zero bytes count 0; a damaged file
+        fails the count with an error that names it.
+        """
         frames = []
         for t in tables:
             try:
-                counted = self.read(spark, t, tolerant=True).agg(F.count(F.lit(1)).alias("rows"))
-            except AnalysisException:
+                counted = self.read(spark, t).agg(F.count(F.lit(1)).alias("rows"))
+            except AnalysisException as error:
+                if not is_missing_path(error):
+                    raise
                 counted = spark.range(1).select(F.lit(0).cast("long").alias("rows"))
             frames.append(counted.select(F.lit(t).alias("table"), "rows"))
         out = frames[0]

@@ -18,6 +18,7 @@ from custlens.functions import (
     trim_to_null,
     utc_day_number,
 )
+from custlens.functions.numeric import cents
 from custlens.operators import exact_ntile, first_per_key
 
 
@@ -117,3 +118,16 @@ def test_first_per_key_prefers_values_then_nulls_last(spark):
     df = spark.createDataFrame(rows, "k string, s string, n int")
     got = sorted(tuple(r) for r in first_per_key(df, ["k"], ["s", "n"]).collect())
     assert got == [("k1", "a", 1), ("k2", "z", 9), ("k3", "x", 1)]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r", "\r\n"])
+def test_a_line_break_at_the_end_makes_text_unparseable(spark, end):
+    row = one_col(spark, ["5" + end]).select(lenient_integer("v"), lenient_decimal("v")).first()
+    times = one_col(spark, ["2018-01-01" + end, "2018-01-01 10:00:00" + end, "2018-01-01 10:00:60"])
+    assert tuple(row) == (None, None)
+    assert [r[0] for r in times.select(lenient_timestamp("v")).collect()] == [None] * 3
+
+
+def test_very_large_amounts_are_summed(spark):
+    total = one_col(spark, ["1" + "0" * 20, "0.25", "9" * 60]).select(cents(lenient_decimal("v")).alias("c")).agg({"c": "sum"}).first()[0]
+    assert total == 10**22 + 25

@@ -1,8 +1,12 @@
-"""Raw readers: explicit text schema, spreading of under-split scans."""
+"""Raw readers: explicit text schema, audit of damaged files, tables opened on first use."""
 
 from __future__ import annotations
 
-from custlens.sources.raw import RAW_COLUMNS, read_raw_table, spread
+import pytest
+
+from custlens.plans import marts
+from custlens.sources.raw import RAW_COLUMNS, read_raw_table
+from custlens.sources.raw_source import RawSource
 
 
 def test_raw_tables_read_as_text(spark, odd_dir):
@@ -11,10 +15,20 @@ def test_raw_tables_read_as_text(spark, odd_dir):
     assert {t for _, t in df.dtypes} == {"string"}
 
 
-def test_spread_only_touches_under_split_inputs(spark):
-    one = spark.range(1000).coalesce(1)
-    spread_one = spread(one, minimum=8)
-    assert spread_one.rdd.getNumPartitions() == 8
-    assert sorted(r.id for r in spread_one.collect()) == list(range(1000))
-    many = spark.range(1000).repartition(16)
-    assert spread(many, minimum=8) is many
+def test_audit_counts_empty_and_rejects_damaged_files(spark, tmp_path):
+    columns = ", ".join(f"{c} string" for c in RAW_COLUMNS["orders"])
+    spark.createDataFrame([("x",) * len(RAW_COLUMNS["orders"])] * 3, columns).coalesce(1).write.parquet(f"{tmp_path}/raw_orders.parquet")
+    (tmp_path / "raw_customers.parquet").mkdir()
+    (tmp_path / "raw_customers.parquet" / "part-0.parquet").touch()
+    source = RawSource(str(tmp_path))
+    assert {r.table: r.rows for r in source.row_counts(spark, ["orders", "customers", "order_items"]).collect()} == {"orders": 3, "customers": 0, "order_items": 0}
+    # Deliberately cut short for the test.
+    whole = next((tmp_path / "raw_orders.parquet").glob("*.parquet")).read_bytes()
+    (tmp_path / "raw_orders.parquet" / "cut.parquet").write_bytes(whole[: len(whole) // 2])
+    with pytest.raises(Exception, match="cut.parquet"):
+        source.row_counts(spark, ["orders"]).collect()
+
+
+def test_a_mart_opens_only_its_tables(spark, odd_dir, tmp_path):
+    (tmp_path / "raw_order_payments.parquet").symlink_to(f"{odd_dir}/raw_order_payments.parquet")
+    assert marts.order_value(spark, str(tmp_path)).count() > 0
