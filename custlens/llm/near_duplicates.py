@@ -11,7 +11,10 @@ link is confirmed on the full sets.
 The centre of a bucket is the member that meets most other documents over all
 bands, since variants of one text are mostly closer to that text than to each
 other.  Members that a centre doesn't link get a new centre in a further
-round, until a round links nothing more.
+round.  Rounds end when one links nothing, or less than ``LEAST_YIELD`` of the
+pairs it tests.  In a large group whose members are mostly just below the
+limit, the second rule can leave links unfound; set it to 0 to search on at the
+cost of many more rounds.
 """
 
 from __future__ import annotations
