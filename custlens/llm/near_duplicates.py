@@ -10,11 +10,13 @@ link is confirmed on the full sets.
 
 The centre of a bucket is the member that meets most other documents over all
 bands, since variants of one text are mostly closer to that text than to each
-other.  Members that a centre doesn't link get a new centre in a further
-round.  Rounds end when one links nothing, or less than ``LEAST_YIELD`` of the
-pairs it tests.  In a large group whose members are mostly just below the
-limit, the second rule can leave links unfound; set it to 0 to search on at the
-cost of many more rounds.
+other.  Two members of a star can be similar although the centre is not similar
+to both.  Such members are compared on their full sets inside tasks, in blocks
+of bounded size, and a block returns only the links that join its groups.  The
+Jaccard distance obeys the triangle inequality, so members far from the centre
+need no comparison with its close ones.  No pair that shares a bucket goes
+unjudged.  The blocks' work grows with the square of the members that a centre
+does not reach, but not with the number of near copies that it does.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlens.llm import words
-from custlens.llm.components import ROWS_PER_PARTITION, components
+from custlens.llm.components import components
 
 WIDTH = 5
 BANDS = 25
@@ -35,8 +37,10 @@ BAND_BINS = 5
 BINS = BANDS * BAND_BINS
 #: Documents are linked when the shared part of both sets is at least this per cent of their union.
 LEAST_PERCENT = 85
-#: The share of a round's pairs that must be linked for another round.
-LEAST_YIELD = 0.02
+#: A member linked to one that the centre is linked to shares at least so much with the centre.
+REACHABLE_PERCENT = 2 * LEAST_PERCENT - 100
+#: Shingles in one block of a star's members, about.
+BLOCK_SHINGLES = 500_000
 
 _BIN_EDGES = np.array([2**64 * k // BINS for k in range(BINS)] + [2**64 - 1], dtype=np.uint64)
 _BORROW = np.array([np.random.default_rng(k).permutation(BINS) for k in range(BINS)])
@@ -89,22 +93,86 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary())], ["doc_id", "shingles"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
+        shared, either, size = [], [], []
         for x, y in zip(batch.column(2), batch.column(3)):
             x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
             both = np.concatenate([x, y])
             both.sort()
-            shared = int((both[1:] == both[:-1]).sum())
-            keep.append(100 * shared >= LEAST_PERCENT * (len(both) - shared))
-        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-
-def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The (a, b) pairs whose full shingle sets are similar enough."""
-    x, y = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long").distinct()
+            shared.append(int((both[1:] == both[:-1]).sum()))
+            either.append(len(both) - shared[-1])
+            size.append(len(y))
+        columns = [pa.array(c, pa.int64()) for c in (shared, either, size)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["centre", "class_id", "shared", "either", "size"])
+
+
+def compare_with_centres(stars: DataFrame, sets: DataFrame) -> DataFrame:
+    """Judge each (centre, class_id) on the full sets: ``near`` if similar enough, ``reachable`` if one step further at most."""
+    x = sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("x"))
+    y = sets.select(F.col("doc_id").alias("class_id"), F.col("shingles").alias("y"))
+    pairs = stars.join(x, "centre").join(y, "class_id").select("centre", "class_id", "x", "y")
+    measured = pairs.mapInArrow(_overlaps, "centre long, class_id long, shared long, either long, size long")
+    return measured.select(
+        "centre",
+        "class_id",
+        "size",
+        (100 * F.col("shared") >= LEAST_PERCENT * F.col("either")).alias("near"),
+        (100 * F.col("shared") >= REACHABLE_PERCENT * F.col("either")).alias("reachable"),
+    )
+
+
+def _joining_links(block: pa.Table) -> pa.Table:
+    """Links between members that ask and members that answer, as few as join the same groups."""
+    ids, asks, answers, near = (block[c].to_numpy() for c in ("class_id", "asks", "answers", "near"))
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block["shingles"]]
+    sizes = np.array([len(s) for s in sets])
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes = np.split(codes, np.cumsum(sizes)[:-1])
+    answering = np.flatnonzero(answers)
+    found = []
+    if len(answering):
+        pool = np.concatenate([codes[k] for k in answering])
+        begins = np.cumsum(sizes[answering]) - sizes[answering]
+        group = np.where(near, -1, np.arange(len(ids)))  # the centre joins its near members already
+        held = np.zeros(len(values), dtype=bool)
+        for k in np.flatnonzero(asks):
+            if (group[answering] == group[k]).all():
+                continue
+            held[codes[k]] = True
+            shared = np.add.reduceat(held[pool], begins, dtype=np.int64)
+            held[codes[k]] = False
+            similar = answering[100 * shared >= LEAST_PERCENT * (sizes[k] + sizes[answering] - shared)]
+            others, first = np.unique(group[similar], return_index=True)
+            new = others != group[k]
+            found += [(ids[k], ids[j]) for j in similar[first[new]]]
+            group[np.isin(group, others[new])] = group[k]
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def links_beside_centres(stars: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between members of one star of which the centre is linked to one at most.
+
+    Members go to blocks by a hash.  Those not near the centre meet each other,
+    and the reachable ones among them meet the near ones.
+    """
+    blocks = lambda which: F.ceil(F.coalesce(F.sum(F.when(which, F.col("size"))), F.lit(0)) / BLOCK_SHINGLES)
+    near, reachable = F.col("near"), F.col("reachable") & ~F.col("near")
+    counts = stars.groupBy("centre").agg(
+        F.when(F.count_if(~near) > 1, blocks(~near)).otherwise(0).alias("n_far"),
+        F.when(F.count_if(near) > 0, blocks(reachable)).otherwise(0).alias("n_reachable"),
+        F.when(F.count_if(reachable) > 0, blocks(near)).otherwise(0).alias("n_near"),
+    )
+    own = lambda n: f"pmod(xxhash64(class_id), greatest({n}, 1))"
+    meets = lambda n, row: f"if({n} > 0, transform(sequence(0, greatest({n}, 1) - 1), k -> {row}), array())"
+    among_far = meets("n_far", f"struct('far' as kind, least(k, {own('n_far')}) as i, greatest(k, {own('n_far')}) as j, k >= {own('n_far')} as asks, k <= {own('n_far')} as answers)")
+    to_near = meets("n_near", f"struct('near' as kind, {own('n_reachable')} as i, k as j, true as asks, false as answers)")
+    from_reachable = meets("n_reachable", f"struct('near' as kind, k as i, {own('n_near')} as j, false as asks, true as answers)")
+    places = F.expr(f"case when near then {from_reachable} when reachable then concat({among_far}, {to_near}) else {among_far} end")
+    dealt = stars.join(counts.where("n_far > 0 or n_near > 0"), "centre").select("centre", "class_id", "near", F.explode(places).alias("place")).select("centre", "class_id", "near", "place.*")
+    rows = dealt.join(sets.withColumnRenamed("doc_id", "class_id"), "class_id")
+    return rows.groupBy("centre", "kind", "i", "j").applyInArrow(_joining_links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -131,37 +199,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     wanted = members.select(F.col("class_id").alias("doc_id")).distinct()
     sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary").checkpoint()
 
-    tried = None
-    found = None
-    while True:
-        centres = members.groupBy("bucket").agg(F.max_by("class_id", F.struct("met", -F.col("class_id"))).alias("centre"))
-        stars = members.join(centres, "bucket").where("class_id != centre")
-        pairs = stars.select(F.greatest("class_id", "centre").alias("a"), F.least("class_id", "centre").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        tested = pairs.count()
-        pairs = pairs.coalesce(1 + tested // ROWS_PER_PARTITION)
-        new = confirm(pairs, sets).checkpoint()
-        linked = new.count()
-        if not linked:
-            break
-        if linked < LEAST_YIELD * tested and found is not None:
-            found = found.union(new)
-            break
-        tried = pairs if tried is None else tried.union(pairs)
-        found = new if found is None else found.union(new)
-        groups = components(found)
-        # What a centre has not reached is dealt again, without that centre.
-        of = stars.join(groups, stars.class_id == groups.node, "left").select("bucket", "class_id", "met", "centre", F.coalesce("component", "class_id").alias("own"))
-        centre_of = groups.select(F.col("node").alias("centre"), F.col("component").alias("its"))
-        members = of.join(centre_of, "centre", "left").where("its is null or own != its").select("bucket", "class_id", "met").checkpoint()
-
-    if found is not None:
-        named = components(found).select(F.col("node").alias("class_id"), F.col("component").alias("component_id"))
-        classes = classes.join(named, "class_id", "left").select("same", F.coalesce("component_id", "class_id").alias("component_id"))
-    else:
-        classes = classes.select("same", F.col("class_id").alias("component_id"))
+    centres = members.groupBy("bucket").agg(F.max_by("class_id", F.struct("met", -F.col("class_id"))).alias("centre"))
+    stars = members.join(centres, "bucket").where("class_id != centre").select("centre", "class_id").distinct()
+    stars = compare_with_centres(stars, sets).checkpoint()
+    links = stars.where("near").select(F.col("centre").alias("a"), F.col("class_id").alias("b")).union(links_beside_centres(stars, sets))
+    named = components(links).select(F.col("node").alias("class_id"), F.col("component").alias("component_id"))
+    classes = classes.join(named, "class_id", "left").select("same", F.coalesce("component_id", "class_id").alias("component_id"))
     out = rows.select("doc_id", "n_shingles", "same").join(classes, "same", "left")
     component = F.coalesce("component_id", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from custlens.llm import contamination, queries
+from custlens.llm import contamination, near_duplicates as near, queries
 from custlens.llm.language_id import identify_languages
 from custlens.llm.near_duplicates import near_duplicates
 from custlens.llm.secret_scan import scan_secrets
@@ -57,6 +57,28 @@ def test_near_duplicates_match_all_pairs(odd_frame, odd_docs):
     assert ordered(near_duplicates(odd_frame).collect()) == ordered(plain.groups(odd_docs))
 
 
+@pytest.mark.parametrize("block_shingles", [500_000, 900])
+def test_links_between_members_that_no_centre_joins(spark, monkeypatch, block_shingles):
+    """Invented variants of one text, mostly just below the limit among each other, some of them with close copies."""
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", block_shingles)
+    rng = random.Random(5)
+
+    def changed(text, n):
+        text = list(text)
+        for k in rng.sample(range(len(text)), n):
+            text[k] = f"new{rng.random()}"
+        return text
+
+    base = [f"w{k}" for k in range(150)]
+    variants = [changed(base, rng.randint(2, 5)) for _ in range(100)]
+    variants += [changed(v, rng.randint(1, 3)) for v in variants[:60]]
+    rng.shuffle(variants)
+    docs = [(k, " ".join(v)) for k, v in enumerate(variants)]
+    found = ordered(near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect())
+    assert found == ordered(plain.groups(docs))
+    assert 1 < sum(r[3] for r in found) < len(docs)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 25, 40])
 def test_contamination_matches_all_windows(spark, odd_frame, odd_docs, monkeypatch, block_bytes):
     monkeypatch.setattr(contamination, "BLOCK_BYTES", block_bytes)
