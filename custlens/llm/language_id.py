@@ -133,12 +133,22 @@ def train(texts: list[str], labels: list[str], seed: int = 7) -> ByteNetwork:
 
 
 def labelled_sample(docs: DataFrame) -> DataFrame:
-    """A bounded sample of ``text`` and ``lang``: a stretch of up to ``ROWS_PER_LANGUAGE`` texts of each language."""
+    """A bounded sample of ``text`` and ``lang``: a stretch of up to ``ROWS_PER_LANGUAGE`` different texts of each language.
+
+    They are the texts with the least hashes.  A limit on the hash, set by the
+    number of texts in the language, passes about twice as many as needed, so
+    no task gathers a frequent language.
+    """
     key = F.xxhash64("text")
     begin = F.pmod(key, F.greatest(F.length("text") - CHARACTERS_PER_ROW, F.lit(1))) + 1
-    rows = docs.where("lang is not null and length(text) > 0").select("lang", key.alias("key"), F.substring("text", begin.cast("int"), F.lit(CHARACTERS_PER_ROW)).alias("text"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("key", "text"))
-    return rows.withColumn("turn", turn).where(F.col("turn") <= ROWS_PER_LANGUAGE).select("text", "lang").orderBy("lang", "turn")
+    labelled = docs.where("lang is not null and length(text) > 0").select("lang", key.alias("key"), "text")
+    # One row per language, and the sample that the caller collects has up to ROWS_PER_LANGUAGE of them.
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts"))
+    low = F.col("key") / 2.0**64 + 0.5 < 2 * ROWS_PER_LANGUAGE / F.col("texts")
+    rows = labelled.join(F.broadcast(sizes), "lang").where(low).select("lang", "key", F.substring("text", begin.cast("int"), F.lit(CHARACTERS_PER_ROW)).alias("text"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    different = rows.groupBy("lang", "key").agg(F.min("text").alias("text"))
+    return different.withColumn("turn", turn).where(F.col("turn") <= ROWS_PER_LANGUAGE).select("text", "lang").orderBy("lang", "turn")
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, carry: bool = False) -> DataFrame:
