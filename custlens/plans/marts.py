@@ -132,6 +132,27 @@ def latest_profile_of(stg: DataFrame) -> DataFrame:
     return picked.select(PERSON, *[F.col(f"p.{c}").alias(c) for c in PROFILE_COLUMNS])
 
 
+def score_recency(persons: DataFrame) -> DataFrame:
+    """Add ``r_score``, the tile of ``last_day``.
+
+    Recency descending with NULLs last is the last order day ascending, NULLs
+    last, so the tiles need not wait for the reference time.
+    """
+    return exact_ntile(persons, [F.col("last_day").asc_nulls_last(), person_sort_key()], 4, "r_score")
+
+
+def score_monetary(persons: DataFrame) -> DataFrame:
+    """Add ``m_score``, the tile of ``monetary_cents``."""
+    return exact_ntile(persons, [F.col("monetary_cents").asc(), person_sort_key()], 4, "m_score")
+
+
+def with_recency_days(scored: DataFrame) -> DataFrame:
+    """Add the days from ``last_day`` to the latest one of all persons."""
+    ref_day = scored.agg(F.max("last_day").alias("ref_day"))
+    days = (F.col("ref_day") - F.col("last_day")).cast("long")
+    return scored.crossJoin(F.broadcast(ref_day)).withColumn("recency_days", days)
+
+
 class Marts:
     """Lazily built marts over one set of cleaned tables.
 
@@ -214,30 +235,55 @@ class Marts:
             F.max("order_purchase_timestamp").alias("last_order_ts"),
         )
 
+    @cached_property
+    def persons(self) -> DataFrame:
+        """Every person with an eligible order."""
+        return self.staged.select(PERSON).distinct()
+
+    @cached_property
+    def person_value(self) -> DataFrame:
+        """Monetary value per person, without any score."""
+        return self.person_orders.select(PERSON, money_from_cents("monetary_cents").alias("monetary"))
+
+    @cached_property
+    def person_value_and_recency(self) -> DataFrame:
+        """Monetary value and recency per person, without any score."""
+        last_day = utc_day_number("last_order_ts")
+        ref_day = self.staged.agg(utc_day_number(F.max("order_purchase_timestamp")).alias("ref_day"))
+        return self.person_orders.crossJoin(F.broadcast(ref_day)).select(
+            PERSON,
+            money_from_cents("monetary_cents").alias("monetary"),
+            (F.col("ref_day") - last_day).cast("long").alias("recency_days"),
+        )
+
     @cached_property
     def rfm_scored(self) -> DataFrame:
         """Person measures with both tile scores (materialised)."""
         persons = self.person_orders.withColumn("last_day", utc_day_number("last_order_ts"))
-        # Recency descending with NULLs last is the last order day ascending,
-        # NULLs last, so the tiles need not wait for the reference time.
-        by_recency = exact_ntile(
-            persons, [F.col("last_day").asc_nulls_last(), person_sort_key()], 4, "r_score"
-        )
-        return exact_ntile(
-            by_recency, [F.col("monetary_cents").asc(), person_sort_key()], 4, "m_score"
-        )
+        return score_monetary(score_recency(persons))
+
+    @cached_property
+    def recency_quartiles(self) -> DataFrame:
+        """Recency and its tile per person; reads no payments."""
+        last = self.staged.groupBy(PERSON).agg(F.max("order_purchase_timestamp").alias("last_order_ts"))
+        scored = score_recency(last.select(PERSON, utc_day_number("last_order_ts").alias("last_day")))
+        return with_recency_days(scored).select(PERSON, "recency_days", "r_score")
+
+    @cached_property
+    def monetary_quartiles(self) -> DataFrame:
+        """Monetary value and its tile per person."""
+        scored = score_monetary(self.person_orders.select(PERSON, "monetary_cents"))
+        return scored.select(PERSON, money_from_cents("monetary_cents").alias("monetary"), "m_score")
 
     @cached_property
     def customer_rfm(self) -> DataFrame:
-        scored = self.rfm_scored
-        ref_day = scored.agg(F.max("last_day").alias("ref_day"))
-        return scored.crossJoin(F.broadcast(ref_day)).select(
+        return with_recency_days(self.rfm_scored).select(
             PERSON,
             "frequency",
             money_from_cents("monetary_cents").alias("monetary"),
             "first_order_ts",
             "last_order_ts",
-            (F.col("ref_day") - F.col("last_day")).cast("long").alias("recency_days"),
+            "recency_days",
             "r_score",
             frequency_score("frequency").alias("f_score"),
             "m_score",
@@ -399,12 +445,12 @@ def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def recency_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each person's recency and equal-count recency tile."""
-    return customer_rfm(spark, source_dir).select(PERSON, "recency_days", "r_score")
+    return Marts.from_raw(spark, source_dir).recency_quartiles
 
 
 def monetary_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each person's monetary value and equal-count monetary tile."""
-    return customer_rfm(spark, source_dir).select(PERSON, "monetary", "m_score")
+    return Marts.from_raw(spark, source_dir).monetary_quartiles
 
 
 def person_basket_features(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -143,23 +143,14 @@ def unique_violations(tables: dict[str, DataFrame], pairs=UNIQUE_COLUMNS) -> Dat
 
 
 def not_null_counts(tables: dict[str, DataFrame], pairs=NOT_NULL_COLUMNS) -> DataFrame:
-    """NULL rows per declared column; one aggregate per table."""
+    """NULL rows per declared column; one scan and one aggregate per table."""
     by_table: dict[str, list[str]] = {}
     for table, column in pairs:
         by_table.setdefault(table, []).append(column)
     frames = []
     for table, columns in by_table.items():
-        counts = tables[table].agg(
-            *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)]
-        )
-        for i, c in enumerate(columns):
-            frames.append(
-                counts.select(
-                    F.lit(table).alias("table"),
-                    F.lit(c).alias("column"),
-                    F.col(f"n{i}").alias("null_rows"),
-                )
-            )
+        counts = [F.struct(F.lit(c).alias("column"), F.count_if(F.col(c).isNull()).alias("null_rows")) for c in columns]
+        frames.append(tables[table].agg(F.array(*counts).alias("counts")).select(F.lit(table).alias("table"), F.inline("counts")))
     return _union(frames).withColumn("passed", F.col("null_rows") == 0)
 
 
@@ -211,8 +202,6 @@ def _failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
     if check.test == "unique":
         dup = df.where(c.isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         return dup.agg(F.count(F.lit(1)).alias("failures"))
-    if check.test == "not_null":
-        return df.agg(F.count_if(c.isNull()).alias("failures"))
     if check.test == "relationships":
         parent, parent_col = RELATIONSHIPS[(check.table, check.column)]
         return orphans(df, tables[parent], check.column, parent_col).agg(
@@ -268,7 +257,10 @@ DECLARED_CHECKS = [
 
 
 def quality_report(tables: dict[str, DataFrame], checks: list[Check] = DECLARED_CHECKS) -> DataFrame:
-    """One row per check: table, column, test, failures, passed."""
+    """One row per check: table, column, test, failures, passed.
+
+    All NULL checks of a table share one scan.
+    """
     frames = [
         _failures(ch, tables).select(
             F.lit(ch.table).alias("table"),
@@ -277,10 +269,25 @@ def quality_report(tables: dict[str, DataFrame], checks: list[Check] = DECLARED_
             F.col("failures").cast("long").alias("failures"),
         )
         for ch in checks
+        if ch.test != "not_null"
     ]
+    never_null = [(ch.table, ch.column) for ch in checks if ch.test == "not_null"]
+    if never_null:
+        frames.append(
+            not_null_counts(tables, never_null).select(
+                "table", "column", F.lit("not_null").alias("test"), F.col("null_rows").alias("failures")
+            )
+        )
     return _union(frames).withColumn("passed", F.col("failures") == 0)
 
 
+def checked_columns(table: str) -> list[str]:
+    """The columns of a table that any declared check reads."""
+    declared = [(ch.table, ch.column) for ch in DECLARED_CHECKS]
+    pairs = {*declared, *UNIQUE_COLUMNS, *NOT_NULL_COLUMNS, *RELATIONSHIPS.values()}
+    return sorted(column for name, column in pairs if name == table)
+
+
 def failed_checks(report_rows) -> list[str]:
     return [f"{r['table']}.{r['column']} {r['test']}" for r in report_rows if not r["passed"]]
 
@@ -289,13 +296,13 @@ def silver_and_gold(m: Marts) -> dict[str, DataFrame]:
     """The nine checked tables built from one set of cleaned tables.
 
     Each table is read by several checks, so all are materialised once
-    (checkpoints, taken side by side); customer_360 is then assembled from
+    (checkpoints, taken side by side), silver tables with the checked columns only; customer_360 is then assembled from
     the materialised feature tables instead of rebuilding them.
     """
     checkpoint_dir(m.tables["orders"].sparkSession)
     m.staged  # read by every gold mart: materialise it first
     first = {
-        **{t: m.tables[t] for t in SILVER_TABLES},
+        **{t: m.tables[t].select(checked_columns(t)) for t in SILVER_TABLES},
         "customer_rfm": m.customer_rfm,
         "customer_review_features": m.customer_review_features,
         "customer_basket_payment_features": m.customer_basket_payment_features,
@@ -393,7 +400,7 @@ def check_rfm_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame
 
 def check_monetary_recency_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons with negative monetary value or recency."""
-    return negative_monetary_or_recency(Marts.from_raw(spark, source_dir, share_staging=True).customer_360)
+    return negative_monetary_or_recency(Marts.from_raw(spark, source_dir, share_staging=True).person_value_and_recency)
 
 
 def gold_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,11 +24,11 @@ def _sum_cents(c: str) -> Column:
     return F.sum(cents(c))
 
 
-# -- from customer_360 -----------------------------------------------------------
+# -- from person-level columns, of customer_360 or of the marts that hold them -----------------------------------------------------------
 
-def kpi_summary_of(c360: DataFrame) -> DataFrame:
+def kpi_summary_of(persons: DataFrame) -> DataFrame:
     """Customers, total revenue and the unweighted mean review score."""
-    return c360.agg(
+    return persons.agg(
         F.count_distinct(PERSON).alias("customers"),
         rounded_money(_sum_cents("monetary")).alias("total_revenue"),
         exact_ratio(_sum_cents("avg_review_score"), F.count("avg_review_score") * 100, 2).alias(
@@ -37,17 +37,17 @@ def kpi_summary_of(c360: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_state_of(c360: DataFrame) -> DataFrame:
+def revenue_by_state_of(persons: DataFrame) -> DataFrame:
     """Revenue per latest state, highest first."""
-    by_state = c360.groupBy("customer_state").agg(
+    by_state = persons.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("customers"),
         rounded_money(_sum_cents("monetary")).alias("revenue"),
     )
     return by_state.orderBy(F.col("revenue").desc(), F.col("customer_state").asc_nulls_last())
 
 
-def segment_summary_of(c360: DataFrame) -> DataFrame:
-    return c360.groupBy("rfm_segment").agg(
+def segment_summary_of(persons: DataFrame) -> DataFrame:
+    return persons.groupBy("rfm_segment").agg(
         F.count(F.lit(1)).alias("customers"),
         rounded_money(_sum_cents("monetary")).alias("revenue"),
         exact_ratio(F.sum("recency_days"), F.count("recency_days"), 2).alias("avg_recency_days"),
@@ -58,18 +58,18 @@ def segment_summary_of(c360: DataFrame) -> DataFrame:
     )
 
 
-def state_segment_counts_of(c360: DataFrame) -> DataFrame:
-    return c360.groupBy("customer_state", "rfm_segment").agg(F.count(F.lit(1)).alias("customers"))
+def state_segment_counts_of(persons: DataFrame) -> DataFrame:
+    return persons.groupBy("customer_state", "rfm_segment").agg(F.count(F.lit(1)).alias("customers"))
 
 
-def top_customers_of(c360: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
+def top_customers_of(persons: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
     """The ``n`` persons with the highest monetary value, ties by id.
 
     ``orderBy(...).limit(n)`` plans as a per-partition top-n followed by a
     merge of ``n`` rows per partition, so only the winners move.
     """
     top = (
-        c360.where(F.col(PERSON).isNotNull())
+        persons.where(F.col(PERSON).isNotNull())
         .select(PERSON, "monetary", "frequency", "rfm_segment", "customer_state")
         .orderBy(F.col("monetary").desc(), F.col(PERSON).asc())
         .limit(n)
@@ -81,8 +81,8 @@ def top_customers_of(c360: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
     )
 
 
-def review_score_by_state_of(c360: DataFrame) -> DataFrame:
-    return c360.groupBy("customer_state").agg(
+def review_score_by_state_of(persons: DataFrame) -> DataFrame:
+    return persons.groupBy("customer_state").agg(
         F.count("avg_review_score").alias("reviewers"),
         exact_ratio(_sum_cents("avg_review_score"), F.count("avg_review_score") * 100, 2).alias(
             "avg_review_score"
@@ -307,32 +307,38 @@ def approx_monetary_quantiles_of(m: Marts, accuracy: int = 10_000) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures: customers, revenue, mean review score."""
-    return kpi_summary_of(Marts.from_raw(spark, source_dir, share_staging=True).customer_360)
+    m = Marts.from_raw(spark, source_dir, share_staging=True)
+    return kpi_summary_of(m.person_value.join(m.customer_review_features, PERSON, "left"))
 
 
 def revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per person's latest state, highest first."""
-    return revenue_by_state_of(Marts.from_raw(spark, source_dir, share_staging=True).customer_360)
+    m = Marts.from_raw(spark, source_dir, share_staging=True)
+    return revenue_by_state_of(m.person_value.join(m.latest_profile, PERSON, "left"))
 
 
 def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size, revenue, recency, frequency and review level per RFM segment."""
-    return segment_summary_of(Marts.from_raw(spark, source_dir, share_staging=True).customer_360)
+    m = Marts.from_raw(spark, source_dir, share_staging=True)
+    return segment_summary_of(m.customer_rfm.join(m.customer_review_features, PERSON, "left"))
 
 
 def state_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons per state and segment."""
-    return state_segment_counts_of(Marts.from_raw(spark, source_dir, share_staging=True).customer_360)
+    m = Marts.from_raw(spark, source_dir, share_staging=True)
+    return state_segment_counts_of(m.customer_rfm.join(m.latest_profile, PERSON, "left"))
 
 
 def top_customers_by_monetary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 persons with the highest monetary value."""
-    return top_customers_of(Marts.from_raw(spark, source_dir, share_staging=True).customer_360)
+    m = Marts.from_raw(spark, source_dir, share_staging=True)
+    return top_customers_of(m.customer_rfm.join(m.latest_profile, PERSON, "left"))
 
 
 def review_score_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean person-level review score per latest state."""
-    return review_score_by_state_of(Marts.from_raw(spark, source_dir, share_staging=True).customer_360)
+    m = Marts.from_raw(spark, source_dir, share_staging=True)
+    return review_score_by_state_of(m.persons.join(m.latest_profile, PERSON, "left").join(m.customer_review_features, PERSON, "left"))
 
 
 def person_identity_map(spark: SparkSession, source_dir: str) -> DataFrame:

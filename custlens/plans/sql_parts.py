@@ -270,11 +270,12 @@ PAYMENT_CTE = f"""person_payment_features AS (
   GROUP BY s.customer_unique_id
 )"""
 
-# Only the persons: the feature values are tested against hand-worked figures.
+# Only the persons (NULL once per side, as it matches nothing): the feature values are tested against hand-worked figures.
 BASKET_PAYMENT_PERSONS_CTE = """customer_basket_payment_features AS (
   SELECT customer_unique_id FROM person_basket_features
-  UNION
-  SELECT customer_unique_id FROM person_payment_features
+  UNION ALL
+  SELECT customer_unique_id FROM person_payment_features p
+  WHERE NOT EXISTS (SELECT 1 FROM person_basket_features b WHERE b.customer_unique_id = p.customer_unique_id)
 )"""
 
 LATEST_PROFILE_CTE = """latest_profile AS (

@@ -47,3 +47,31 @@ def test_dedupe_limits_rows_before_the_shuffle(spark, small_dir):
 
     text = plan_text(cleaning.clean_orders(spark, small_dir))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_reports_read_only_the_tables_they_show(spark, small_dir, monkeypatch):
+    opened = []
+    read = marts.read_clean_tables
+
+    class Watched(dict):
+        def __init__(self, tables):
+            self.tables = tables
+
+        def __getitem__(self, name):
+            opened.append(name)
+            return self.tables[name]
+
+    monkeypatch.setattr(marts, "read_clean_tables", lambda *a: Watched(read(*a)))
+    reports.revenue_by_state(spark, small_dir)
+    assert set(opened) == {"orders", "customers", "order_payments"}
+    opened.clear()
+    marts.recency_quartiles(spark, small_dir)
+    assert set(opened) == {"orders", "customers"}
+
+
+def test_null_checks_scan_each_table_once(spark, small_dir):
+    from custlens.plans import quality
+
+    tables = {t: spark.read.parquet(f"{small_dir}/raw_{t}.parquet") for t in ("customers", "orders")}
+    pairs = [("customers", "customer_id"), ("customers", "customer_unique_id"), ("orders", "order_id"), ("orders", "customer_id")]
+    assert plan_text(quality.not_null_counts(tables, pairs)).count("FileScan") == 2
