@@ -19,6 +19,9 @@ from custlens.llm.near_duplicates import near_duplicates
 from custlens.llm.queries import contaminated_documents, table, tokenizer_definition
 from custlens.settings import checkpoint_dir
 
+#: Documents that share so many per cent of their word runs are copies to train on once.
+COPY_PERCENT = 80
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Name each document's language; documents without one go."""
@@ -35,7 +38,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-equal ones."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    copies = near_duplicates(docs, COPY_PERCENT).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -35,10 +35,8 @@ WIDTH = 5
 BANDS = 25
 BAND_BINS = 5
 BINS = BANDS * BAND_BINS
-#: Documents are linked when the shared part of both sets is at least this per cent of their union.
+#: Documents are linked when the shared part of both sets is at least this per cent of their union, unless the caller names another.
 LEAST_PERCENT = 85
-#: A member linked to one that the centre is linked to shares at least so much with the centre.
-REACHABLE_PERCENT = 2 * LEAST_PERCENT - 100
 #: Shingles in one block of a star's members, about.
 BLOCK_SHINGLES = 500_000
 
@@ -107,8 +105,10 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["centre", "class_id", "shared", "either", "size"])
 
 
-def compare_with_centres(stars: DataFrame, sets: DataFrame) -> DataFrame:
+def compare_with_centres(stars: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """Judge each (centre, class_id) on the full sets: ``near`` if similar enough, ``reachable`` if one step further at most."""
+    # A member linked to one that the centre is linked to shares at least so much with the centre.
+    reachable_percent = 2 * least_percent - 100
     x = sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("x"))
     y = sets.select(F.col("doc_id").alias("class_id"), F.col("shingles").alias("y"))
     pairs = stars.join(x, "centre").join(y, "class_id").select("centre", "class_id", "x", "y")
@@ -117,12 +117,12 @@ def compare_with_centres(stars: DataFrame, sets: DataFrame) -> DataFrame:
         "centre",
         "class_id",
         "size",
-        (100 * F.col("shared") >= LEAST_PERCENT * F.col("either")).alias("near"),
-        (100 * F.col("shared") >= REACHABLE_PERCENT * F.col("either")).alias("reachable"),
+        (100 * F.col("shared") >= least_percent * F.col("either")).alias("near"),
+        (100 * F.col("shared") >= reachable_percent * F.col("either")).alias("reachable"),
     )
 
 
-def _joining_links(block: pa.Table) -> pa.Table:
+def _joining_links(block: pa.Table, least_percent: int) -> pa.Table:
     """Links between members that ask and members that answer, as few as join the same groups."""
     ids, asks, answers, near = (block[c].to_numpy() for c in ("class_id", "asks", "answers", "near"))
     sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block["shingles"]]
@@ -142,7 +142,7 @@ def _joining_links(block: pa.Table) -> pa.Table:
             held[codes[k]] = True
             shared = np.add.reduceat(held[pool], begins, dtype=np.int64)
             held[codes[k]] = False
-            similar = answering[100 * shared >= LEAST_PERCENT * (sizes[k] + sizes[answering] - shared)]
+            similar = answering[100 * shared >= least_percent * (sizes[k] + sizes[answering] - shared)]
             others, first = np.unique(group[similar], return_index=True)
             new = others != group[k]
             found += [(ids[k], ids[j]) for j in similar[first[new]]]
@@ -151,7 +151,7 @@ def _joining_links(block: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def links_beside_centres(stars: DataFrame, sets: DataFrame) -> DataFrame:
+def links_beside_centres(stars: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """Links (a, b) between members of one star of which the centre is linked to one at most.
 
     Members go to blocks by a hash.  Those not near the centre meet each other,
@@ -172,12 +172,16 @@ def links_beside_centres(stars: DataFrame, sets: DataFrame) -> DataFrame:
     places = F.expr(f"case when near then {from_reachable} when reachable then concat({among_far}, {to_near}) else {among_far} end")
     dealt = stars.join(counts.where("n_far > 0 or n_near > 0"), "centre").select("centre", "class_id", "near", F.explode(places).alias("place")).select("centre", "class_id", "near", "place.*")
     rows = dealt.join(sets.withColumnRenamed("doc_id", "class_id"), "class_id")
-    return rows.groupBy("centre", "kind", "i", "j").applyInArrow(_joining_links, "a long, b long")
+    return rows.groupBy("centre", "kind", "i", "j").applyInArrow(lambda block: _joining_links(block, least_percent), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """Group documents linked by near-equal shingle sets.
 
+    Two sets are near-equal when they share at least ``least_percent`` of their
+    union.  The bands find such pairs surely from about 80 on; below, they miss
+    more and more of them.
+
     Reads ``doc_id`` and ``text`` and returns, per row, doc_id, n_shingles,
     component_id (the least doc_id that links reach) and kept (whether that is
     the row's own).  A null or blank text has an empty set and is linked with
@@ -201,8 +205,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     centres = members.groupBy("bucket").agg(F.max_by("class_id", F.struct("met", -F.col("class_id"))).alias("centre"))
     stars = members.join(centres, "bucket").where("class_id != centre").select("centre", "class_id").distinct()
-    stars = compare_with_centres(stars, sets).checkpoint()
-    links = stars.where("near").select(F.col("centre").alias("a"), F.col("class_id").alias("b")).union(links_beside_centres(stars, sets))
+    stars = compare_with_centres(stars, sets, least_percent).checkpoint()
+    links = stars.where("near").select(F.col("centre").alias("a"), F.col("class_id").alias("b")).union(links_beside_centres(stars, sets, least_percent))
     named = components(links).select(F.col("node").alias("class_id"), F.col("component").alias("component_id"))
     classes = classes.join(named, "class_id", "left").select("same", F.coalesce("component_id", "class_id").alias("component_id"))
     out = rows.select("doc_id", "n_shingles", "same").join(classes, "same", "left")

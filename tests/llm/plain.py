@@ -36,7 +36,7 @@ def kept_lines(docs: list[tuple]) -> list[tuple]:
     return out
 
 
-def groups(docs: list[tuple]) -> list[tuple]:
+def groups(docs: list[tuple], least_percent: int = 85) -> list[tuple]:
     """(doc_id, shingles, least linked doc_id, kept), from a comparison of all pairs of documents."""
     sets, parent = {}, {}
     for doc_id, text in docs:
@@ -53,7 +53,7 @@ def groups(docs: list[tuple]) -> list[tuple]:
     for n, b in enumerate(ids):
         for a in ids[:n]:
             x, y = sets[a], sets[b]
-            if x and y and 100 * min(len(x), len(y)) >= 85 * max(len(x), len(y)) and 100 * len(x & y) >= 85 * len(x | y):
+            if x and y and 100 * min(len(x), len(y)) >= least_percent * max(len(x), len(y)) and 100 * len(x & y) >= least_percent * len(x | y):
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
     return [(i, len(sets[i]), root(i), root(i) == i) for i in ids]
