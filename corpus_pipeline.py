@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from custlens.llm import bpe
 from custlens.llm.documents import unpacked
-from custlens.llm.language_id import UNDETERMINED, identify_languages
+from custlens.llm.language_id import UNDETERMINED, identify_languages, labelled_texts
 from custlens.llm.line_dedup import drop_repeated_lines
 from custlens.llm.near_duplicates import near_duplicates
 from custlens.llm.queries import contaminated_documents, table, tokenizer_definition
@@ -24,7 +24,13 @@ COPY_PERCENT = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Name each document's language; documents without one go."""
+    """Name each document's language, learned from those with a ``lang``; documents without a language go.
+
+    When no text has a ``lang`` there is nothing to learn from.  Then all
+    documents that have letters stay, and their language stays null.
+    """
+    if labelled_texts(docs).isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     named = identify_languages(docs, docs, carry=True).where(F.col("lang_pred") != UNDETERMINED)
     kept = unpacked(named.withColumn("rest", F.col("rest").withField("lang", F.col("lang_pred"))), docs.columns)
     return kept

@@ -132,6 +132,11 @@ def train(texts: list[str], labels: list[str], seed: int = 7) -> ByteNetwork:
     return net
 
 
+def labelled_texts(docs: DataFrame) -> DataFrame:
+    """The rows to learn from: those with a ``lang`` and any ``text``."""
+    return docs.where("lang is not null and length(text) > 0")
+
+
 def labelled_sample(docs: DataFrame) -> DataFrame:
     """A bounded sample of ``text`` and ``lang``: a stretch of up to ``ROWS_PER_LANGUAGE`` different texts of each language.
 
@@ -141,7 +146,7 @@ def labelled_sample(docs: DataFrame) -> DataFrame:
     """
     key = F.xxhash64("text")
     begin = F.pmod(key, F.greatest(F.length("text") - CHARACTERS_PER_ROW, F.lit(1))) + 1
-    labelled = docs.where("lang is not null and length(text) > 0").select("lang", key.alias("key"), "text")
+    labelled = labelled_texts(docs).select("lang", key.alias("key"), "text")
     # One row per language, and the sample that the caller collects has up to ROWS_PER_LANGUAGE of them.
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts"))
     low = F.col("key") / 2.0**64 + 0.5 < 2 * ROWS_PER_LANGUAGE / F.col("texts")

@@ -31,3 +31,11 @@ def test_groups_at_four_fifths_match_all_pairs(spark):
     docs = list(enumerate(texts))
     found = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), 80).collect()
     assert sorted(map(tuple, found)) == plain.groups(docs, 80) != plain.groups(docs)
+
+
+def test_documents_stay_when_none_has_a_language(spark):
+    rows = [(1, "the thing and then", None), (2, "漢字", None), (3, "12 + 3", None), (4, None, None), (5, "", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == rows[:2]
