@@ -13,6 +13,9 @@ A shard is one file, little-endian throughout:
 ``seeds`` is a minimal perfect hash of the distinct doc_ids: a key's bucket
 names the seed that sends all keys of the bucket to free slots, and every slot
 is used.  The fingerprint tells a stored key from a foreign one.
+
+Beside the shards lies a table with the file name, first and last doc_id of
+each.  It leads from a doc_id to the few shards that can hold it.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ MAGIC = int.from_bytes(b"TKS1", "little")
 SHARD_BYTES = 8 << 20
 _KEYS_PER_BUCKET = 4
 NO_ID = -(2**63)
+#: The table of shards; readers of the store's folder pass over names that begin like this.
+SHARD_TABLE = "_shards"
 
 
 def _slot(keys: np.ndarray, seed: np.ndarray | int, n: int) -> np.ndarray:
@@ -156,7 +161,7 @@ def _shards(definition, width: int, end_id: int) -> Callable:
         def close() -> pa.RecordBatch:
             counts = np.array(sizes) // width
             shard = pack_shard(np.array(doc_ids, dtype=np.int64), counts, b"".join(payload), width)
-            return pa.RecordBatch.from_arrays([pa.array([doc_ids[0]]), pa.array([shard], pa.binary())], ["first_id", "shard"])
+            return pa.RecordBatch.from_arrays([pa.array([shard], pa.binary())], ["shard"])
 
         for batch in batches:
             for start, stop in words.slices(batch.column(1)):
@@ -189,9 +194,22 @@ def write_tokens(docs: DataFrame, definition: str, end_id: int, path: str) -> No
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     ordered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("string"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    shards = ordered.mapInArrow(_shards(shared, width, end_id), "first_id long, shard binary")
+    shards = ordered.mapInArrow(_shards(shared, width, end_id), "shard binary")
     # The text writer stores a value's bytes as they are, one shard a file, and adds a line end that readers pass over.
     shards.select(F.col("shard").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
+    _files(docs.sparkSession, path).mapInArrow(_ranges, "file string, first_id long, last_id long").write.parquet(f"{path}/{SHARD_TABLE}")
+
+
+def _files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").load(paths).select("path", "content")
+
+
+def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = [Shard(content.as_buffer()).doc_ids[[0, -1]].tolist() for content in batch.column(1)]
+        first, last = zip(*ends) if ends else ((), ())
+        names = [path.rsplit("/", 1)[1] for path in batch.column(0).to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(first, pa.int64()), pa.array(last, pa.int64())], ["file", "first_id", "last_id"])
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,8 +235,42 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     offset (ids of the shard before the document) and ids (packed as
     little-endian unsigned 32-bit integers).
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    rows = files.mapInArrow(_read, "task long, part long, doc_id long, offset long, ids binary")
+    rows = _files(spark, path).mapInArrow(_read, "task long, part long, doc_id long, offset long, ids binary")
+    return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for content, wanted in zip(batch.column(0), batch.column(1)):
+            shard, wanted = Shard(content.as_buffer()), wanted.values.to_numpy()
+            first = shard.find(wanted)
+            found = []
+            for doc_id, k in zip(wanted.tolist(), first.tolist()):
+                # Rows that share a doc_id follow the first one.
+                while 0 <= k < len(shard.doc_ids) and shard.doc_ids[k] == doc_id:
+                    found.append((doc_id, shard.ids(k).astype("<u4").tobytes()))
+                    k += 1
+            doc_ids, ids = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+
+def find_tokens(wanted: DataFrame, path: str) -> DataFrame:
+    """The stored documents whose ``doc_id`` is among the wanted ones, as doc_id and ids (like ``read_tokens``).
+
+    Only shards whose range holds a wanted doc_id are opened, and their index
+    leads to the documents.  A null doc_id finds those stored without one.
+    """
+    spark = wanted.sparkSession
+    doc_ids = wanted.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")).distinct()
+    shards = spark.read.parquet(f"{path}/{SHARD_TABLE}")
+    # One short row for each shard.
+    asked = doc_ids.join(F.broadcast(shards), F.col("doc_id").between(F.col("first_id"), F.col("last_id")))
+    asked = asked.groupBy("file").agg(F.collect_list("doc_id").alias("wanted")).checkpoint()
+    names = [f"{path}/{row.file}" for row in asked.select("file").collect()]
+    if not names:
+        return spark.createDataFrame([], "doc_id long, ids binary")
+    files = _files(spark, names).select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
+    rows = files.join(asked, "file").select("content", "wanted").mapInArrow(_look_up, "doc_id long, ids binary")
     return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 

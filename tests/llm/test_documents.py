@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from custlens.llm import contamination, near_duplicates as near, queries
+from custlens.llm import contamination, near_duplicates as near, queries, token_store
 from custlens.llm.language_id import identify_languages
 from custlens.llm.near_duplicates import near_duplicates
 from custlens.llm.secret_scan import scan_secrets
@@ -111,6 +111,21 @@ def test_store_returns_what_was_written(odd_frame, odd_docs, definition, tmp_pat
     assert ordered(queries.stored_tokens(odd_frame, definition, f"{tmp_path}/store").collect()) == want
 
 
+def test_lookup_opens_only_the_shards_that_can_hold_a_document(spark, definition, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "SHARD_BYTES", 40)
+    rows = [(k, f"text number {k}") for k in range(0, 200, 2)] + [(50, "text number 50 again"), (None, "no id")]
+    path = f"{tmp_path}/store"
+    token_store.write_tokens(spark.createDataFrame(rows, "doc_id long, text string"), definition, 0, path)
+    stored = {(r.doc_id, bytes(r.ids)) for r in token_store.read_tokens(spark, path).collect()}
+    opened, files = [], token_store._files
+    monkeypatch.setattr(token_store, "_files", lambda spark, paths: opened.extend(paths) or files(spark, paths))
+    wanted = lambda *ids: spark.createDataFrame([(i,) for i in ids], "doc_id long")
+    found = [(r.doc_id, bytes(r.ids)) for r in token_store.find_tokens(wanted(50, 50, 51, 120, None, 999), path).collect()]
+    assert len(found) == 4 and set(found) == {r for r in stored if r[0] in (50, 120, None)}
+    assert 0 < len(opened) <= 6 < len(spark.read.parquet(f"{path}/{token_store.SHARD_TABLE}").collect())
+    assert token_store.find_tokens(wanted(999), path).count() == 0
+
+
 @pytest.mark.parametrize("n", [1, 2, 5, 3000])
 def test_perfect_hash_uses_every_slot_once(n):
     from custlens.llm.token_store import _bucket, _slot
