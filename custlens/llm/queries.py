@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from custlens.llm import bpe, token_store
 from custlens.llm.contamination import benchmark_passages
 from custlens.llm.language_id import identify_languages
+from custlens.llm.language_model import score_texts
 from custlens.llm.line_dedup import drop_repeated_lines
 from custlens.llm.near_duplicates import near_duplicates
 from custlens.llm.secret_scan import scan_secrets
 from custlens.llm.target_likeness import judge_quality
+from custlens.llm.whitening import whiten
 from custlens.settings import checkpoint_dir
 
 #: A document is contaminated when benchmark passages cover at least one word in so many.
@@ -27,6 +29,8 @@ CONTAMINATED_SHARE = 20
 
 #: One document in four, by a checksum of its id, is kept from training.
 HELD_OUT = "coalesce(crc32(cast(doc_id as string)) % 4 = 2, false)"
+#: One document in seven, likewise, for the language model.
+UNREAD = "coalesce(crc32(cast(doc_id as string)) % 7 = 2, false)"
 TOKENIZER = "byte_bpe_50k.json"
 
 
@@ -118,3 +122,15 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, with those that only one source uses."""
     found = scan_secrets(table(spark, folder, "documents"))
     return found.withColumn("base_sha256", F.sha2("base", 256)).select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_live", "n_copied", "repositories")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its table's leading principal components, with unit variance."""
+    return whiten(table(spark, folder, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document, under word frequencies and a neural model learned from six in seven of them."""
+    docs = table(spark, folder, "documents")
+    scored = score_texts(docs, docs.where(f"not {UNREAD}"))
+    return scored.select("doc_id", F.expr(UNREAD).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
