@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,7 +140,7 @@ class ByteBpe:
 
 
 #: Bytes of text whose new pieces are merged together.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 _loaded: dict[int, tuple[ByteBpe, PieceIds]] = {}
 
@@ -150,33 +151,29 @@ def _load(definition: str) -> tuple[ByteBpe, PieceIds]:
     if key not in _loaded:
         _loaded.clear()
         bpe = ByteBpe(definition)
-        _loaded[key] = bpe, PieceIds(bpe.encode_pieces, bpe.special_pattern)
+        _loaded[key] = bpe, PieceIds(bpe.encode_pieces)
     return _loaded[key]
 
 
-def encode(docs: DataFrame, definition: str, carry: bool = False) -> DataFrame:
+def encode(docs: DataFrame, definition: str) -> DataFrame:
     """Encode whole texts and decode the ids again.
 
     Reads ``doc_id`` and ``text``; ``definition`` is the JSON of a byte-level
-    BPE tokenizer.  Returns doc_id, ids (array of int) and decoded (the text
-    that the ids stand for) per row.  Null and empty texts have no ids.
-    Special tokens are recognised in texts and none are added.  With ``carry``
-    the text comes along as a fourth column.
+    BPE tokenizer.  Returns doc_id, ids (array of int), decoded (the text that
+    the ids stand for) and exact (whether that is the text) per row.  Null and
+    empty texts have no ids.  Special tokens are recognised in texts and none
+    are added.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, memory = _load(shared.value)
         for batch in batches:
-            texts = batch.column(1)
-            for start, stop in words.slices(texts, SLICE_BYTES):
-                packed = memory.encode(t.as_py() for t in texts[start:stop])
-                ends = np.cumsum([0, *map(len, packed)]) // 4
-                ids = np.frombuffer(b"".join(packed), np.int32)
-                decoded = [bpe.decode(np.frombuffer(p, np.int32)) for p in packed]
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
-                columns = [batch.column(0)[start:stop], lists, pa.array(decoded, pa.string()), texts[start:stop]]
-                names = ["doc_id", "ids", "decoded", "text"]
-                yield pa.RecordBatch.from_arrays(columns, names) if carry else pa.RecordBatch.from_arrays(columns[:3], names[:3])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>, decoded string" + carry * ", text string")
+            for start, stop in words.slices(batch.column(1), SLICE_BYTES):
+                texts = batch.column(1)[start:stop]
+                ids, ends = memory.encode(texts)
+                decoded = pa.array([bpe.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.view(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[start:stop], lists, decoded, pc.equal(decoded, texts.fill_null(""))], ["doc_id", "ids", "decoded", "exact"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>, decoded string, exact boolean")

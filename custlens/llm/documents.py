@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(column: str) -> str:
+    """The name as Spark reads it, so that a dot in it is no path."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and a struct ``rest`` of the other columns, whatever their names."""
-    others = [docs[c] for c in docs.columns if c.lower() not in ("doc_id", "text")]
+    others = [F.col(quoted(c)) for c in docs.columns if c.lower() not in ("doc_id", "text")]
     rest = F.struct(*others) if others else F.struct(F.lit(None).cast("int").alias("none"))
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), rest.alias("rest"))
 

@@ -9,18 +9,15 @@ a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import regex
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from custlens.llm import words
-from custlens.llm.documents import packed
 
 WINDOW = 128
 WIDTHS = (2, 3, 4)
@@ -33,7 +30,7 @@ BATCH = 128
 STEPS = 1200
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _BLOCK = 128
 #: Byte codes: ASCII case is folded, digits are one code and so are control characters; 0 is padding.
 CODES = words.LOWER.copy()
@@ -156,32 +153,29 @@ def labelled_sample(docs: DataFrame) -> DataFrame:
     return different.withColumn("turn", turn).where(F.col("turn") <= ROWS_PER_LANGUAGE).select("text", "lang").orderBy("lang", "turn")
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, carry: bool = False) -> DataFrame:
-    """Predict the language of every whole text.
+def language_of(text: Column, labelled: DataFrame) -> Column:
+    """The language of each whole text, as a struct of lang_pred and score (0 to 1).
 
     ``labelled`` holds ``text`` and ``lang`` to learn from; a null in either is
-    passed over.  ``docs`` needs ``doc_id`` and ``text``.  Returns doc_id,
-    lang_pred and score (0 to 1).  A null text, one without letters, and every
-    text when there is nothing to learn from are ``UNDETERMINED`` with score 0.
-    With ``carry`` the text and a struct ``rest`` of the other columns come along.
+    passed over.  A null text, one without letters, and every text when there
+    is nothing to learn from are ``UNDETERMINED`` with score 0.
     """
     sample = labelled_sample(labelled).collect()
     net = train([r.text for r in sample], [r.lang for r in sample]) if sample else None
-    shared = docs.sparkSession.sparkContext.broadcast(net)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known = [bool(shared.value and t.is_valid and _LETTER.search(t.as_py())) for t in batch.column(1)]
-            names, scores = [UNDETERMINED] * len(known), np.zeros(len(known))
-            if any(known):
-                languages = shared.value.languages
-                chosen, score = shared.value.predict(batch.column(1))
-                names = [languages[c] if k else UNDETERMINED for c, k in zip(chosen, known)]
-                scores = np.where(known, score, 0.0)
-            columns = [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()), *(batch.columns[1:] if carry else [])]
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
-
-    docs = packed(docs) if carry else packed(docs).drop("rest")
-    schema = StructType().add("doc_id", "long").add("lang_pred", "string").add("score", "double")
-    schema = StructType([*schema, *docs.schema[1:]]) if carry else schema
-    return docs.mapInArrow(run, schema)
+    shared = labelled.sparkSession.sparkContext.broadcast(net)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        known = np.array([bool(shared.value and t.is_valid and _LETTER.search(t.as_py())) for t in texts], dtype=bool)
+        names, scores = np.full(len(known), UNDETERMINED, dtype=object), np.zeros(len(known))
+        if known.any():
+            chosen, score = shared.value.predict(texts)
+            names[known], scores[known] = np.array(shared.value.languages, dtype=object)[chosen[known]], score[known]
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+
+    return predict(text.cast("string"))
+
+
+def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """doc_id, lang_pred and score of every row of ``docs`` (see ``language_of``)."""
+    return docs.select(F.col("doc_id").cast("long"), language_of(F.col("text"), labelled).alias("named")).select("doc_id", "named.*")

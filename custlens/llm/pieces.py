@@ -1,10 +1,8 @@
 """Cutting texts into pieces that a byte-level BPE tokenizer treats alone.
 
 Such a tokenizer never lets a token run over a space or line break that follows
-a visible character, so a text can be cut there at the speed of ``str.split``
-and each distinct piece needs encoding only once.  A text in which some space
-or line break follows other white space is cut by the tokenizer's own split
-pattern instead.
+a visible character.  Texts are cut there, on their bytes, and each distinct
+piece needs encoding only once.
 """
 
 from __future__ import annotations
@@ -12,43 +10,65 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
+import numpy as np
+import pyarrow as pa
 import regex
 
+from custlens.llm import words
+
 #: The split pattern of byte-level BPE vocabularies.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Pieces that one process remembers by default, at about 200 bytes each; the memory is emptied when it is full.
 REMEMBERED = 500_000
 
-_SPACE_AFTER_SPACE = re.compile(r"\s[ \n]|\0")
-
 
 def special_pattern(special: Iterable[str]) -> re.Pattern | None:
-    """Finds the tokens that stand for themselves, such as an end-of-text mark."""
+    """Finds the tokens that stand for themselves, such as an end-of-text mark; they hold no white space."""
     ordered = sorted(special, key=len, reverse=True)
     return re.compile("(" + "|".join(map(re.escape, ordered)) + ")") if ordered else None
 
 
-def pieces(text: str, special: re.Pattern | None) -> list[str]:
-    """Strings that make up the text and that encode independently."""
-    if not _SPACE_AFTER_SPACE.search(text):
-        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-    if special is None:
-        return PATTERN.findall(text)
-    parts = special.split(text)
-    return [p for k, part in enumerate(parts) for p in ([part] if k % 2 else PATTERN.findall(part))]
+def piece_begins(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The first byte of every piece of the texts that begin at ``offsets``."""
+    at = np.flatnonzero((data[1:] == 0x20) | (data[1:] == 0x0A)) + 1
+    last, lead = data[at - 1], data[at - 2]
+    # A visible ASCII character, or a two-byte one beyond those that include white space.
+    visible = (last > 0x20) & (last < 0x7F) | (last >= 0x80) & (lead >= 0xC3) & (lead < 0xE0) & (at > 1)
+    return np.unique(np.concatenate([at[visible], offsets[:-1][np.diff(offsets) > 0]]))
 
 
 class PieceIds:
-    """Token ids of pieces as packed bytes, encoded together when first met."""
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], special: re.Pattern | None, remembered: int = REMEMBERED):
-        self._encode, self._special, self._remembered, self._known = encode, special, remembered, {}
-
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The packed ids of each text; a null text has none."""
-        if len(self._known) > self._remembered:
-            self._known.clear()
-        split = [pieces(text, self._special) if text else [] for text in texts]
-        new = list(set().union(*split) - self._known.keys())
-        self._known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self._known.__getitem__, own)) for own in split]
+    """Token ids of pieces, encoded together when first met."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], kind: str = "<u4", remembered: int = REMEMBERED):
+        """``encode`` gives each piece's ids, packed as numpy's ``kind``."""
+        self._encode, self._kind, self._remembered = encode, kind, remembered
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers: dict[str, int] = {}
+        self._ids, self._edges = np.empty(0, self._kind), np.zeros(1, np.int64)
+
+    def _number(self, found: list[str]) -> np.ndarray:
+        if len(self._numbers) > self._remembered:
+            self._forget()
+        new = [piece for piece in found if piece not in self._numbers]
+        packed = list(self._encode(new)) if new else []
+        edges = np.cumsum(np.fromiter(map(len, packed), np.int64, len(packed))) // self._ids.itemsize
+        self._numbers.update(zip(new, range(len(self._numbers), len(self._numbers) + len(new))))
+        self._edges = np.concatenate([self._edges, edges + len(self._ids)])
+        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(packed), self._kind)])
+        return np.fromiter(map(self._numbers.__getitem__, found), np.int64, len(found))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids begin, with the end added; a null text has none."""
+        data, offsets = words.text_bytes(texts)
+        begins = piece_begins(data, offsets)
+        edges = np.append(begins, len(data))
+        found = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(edges), pa.py_buffer(data)).dictionary_encode()
+        piece = self._number(found.dictionary.to_pylist())[found.indices.to_numpy()]
+        first = self._edges[piece]
+        sizes = self._edges[piece + 1] - first
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self._ids[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
+        return ids, ends[np.searchsorted(begins, offsets)]

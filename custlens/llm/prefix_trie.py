@@ -76,12 +76,12 @@ def _burst(strings: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
         depth += 1
 
 
-def sweep(strings: list[tuple[bytes, int, int]], depth: int, parent: int | None) -> list[tuple]:
+def sweep(strings: list[tuple[bytes, int, int]], depth: int, parent: int | None) -> list[list]:
     """The nodes of a container whose sorted strings (path, conv_id, copies) agree in their first ``depth`` turns.
 
     The container's own node comes last.
     """
-    nodes: list[tuple] = []
+    nodes: list[list] = []
     stack: list[list] = []  # conv_id, n_convs, n_children, n_leaves, saved, end_id, numbers of the child nodes
     path = b""
 

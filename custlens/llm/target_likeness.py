@@ -130,7 +130,9 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     trusted = trusted.select(F.col("doc_id").cast("long")).dropna().distinct()
     learns = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
-    ratios = log_ratios(ngram_counts(docs.join(trusted.where(learns), "doc_id", "left_semi")), ngram_counts(docs))
+    # The ids grow with the corpus, so they are never broadcast.
+    learned = docs.join(trusted.where(learns).hint("merge"), "doc_id", "left_semi")
+    ratios = log_ratios(ngram_counts(learned), ngram_counts(docs))
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
     scored = docs.mapInArrow(_score(shared), f"doc_id long, {', '.join(f'{c} long' for c in _STATS)}, score double")
     repeated = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")

@@ -146,35 +146,36 @@ def _memory(definition: str, width: int) -> PieceIds:
                 yield array("H" if width == 2 else "I", own).tobytes()
 
         _loaded.clear()
-        _loaded[key] = PieceIds(encode, marks, remembered=1_000_000)
+        _loaded[key] = PieceIds(encode, f"<u{width}", remembered=1_000_000)
     return _loaded[key]
 
 
 def _shards(definition, width: int, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, end = _memory(definition.value, width), end_id.to_bytes(width, "little")
-        doc_ids: list[int] = []
-        sizes: list[int] = []
-        payload: list[bytes] = []
+        memory = _memory(definition.value, width)
+        parts: list[tuple[np.ndarray, np.ndarray, bytes]] = []
         held = 0
 
         def close() -> pa.RecordBatch:
-            counts = np.array(sizes) // width
-            shard = pack_shard(np.array(doc_ids, dtype=np.int64), counts, b"".join(payload), width)
+            doc_ids, counts, payload = zip(*parts)
+            shard = pack_shard(np.concatenate(doc_ids), np.concatenate(counts), b"".join(payload), width)
             return pa.RecordBatch.from_arrays([pa.array([shard], pa.binary())], ["shard"])
 
         for batch in batches:
             for start, stop in words.slices(batch.column(1)):
-                texts = (t.as_py() for t in batch.column(1)[start:stop])
-                for doc_id, ids in zip(batch.column(0)[start:stop].to_pylist(), memory.encode(texts)):
-                    doc_ids.append(doc_id)
-                    sizes.append(len(ids) + width)
-                    payload += [ids, end]
-                    held += len(ids) + width
+                ids, ends = memory.encode(batch.column(1)[start:stop])
+                ids = np.insert(ids, ends[1:], end_id)
+                ends = ends + np.arange(len(ends))
+                doc_ids, first = batch.column(0)[start:stop].to_numpy(), 0
+                while first < len(doc_ids):
+                    reached = held + width * (ends[first + 1 :] - ends[first])
+                    last = min(first + 1 + int(np.searchsorted(reached, SHARD_BYTES)), len(doc_ids))
+                    parts.append((doc_ids[first:last], np.diff(ends[first : last + 1]), ids[ends[first] : ends[last]].tobytes()))
+                    held, first = int(reached[last - first - 1]), last
                     if held >= SHARD_BYTES:
                         yield close()
-                        doc_ids, sizes, payload, held = [], [], [], 0
-        if doc_ids:
+                        parts, held = [], 0
+        if parts:
             yield close()
 
     return run
