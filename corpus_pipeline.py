@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from custlens.llm import bpe
 from custlens.llm.documents import unpacked
-from custlens.llm.language_id import UNDETERMINED, identify_languages, labelled_texts
+from custlens.llm.language_id import UNDETERMINED, labelled_texts, language_of
 from custlens.llm.line_dedup import drop_repeated_lines
 from custlens.llm.near_duplicates import near_duplicates
 from custlens.llm.queries import contaminated_documents, table, tokenizer_definition
@@ -24,16 +24,16 @@ COPY_PERCENT = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Name each document's language, learned from those with a ``lang``; documents without a language go.
+    """Name the language of documents without a ``lang``, learned from those with one; texts without letters go.
 
     When no text has a ``lang`` there is nothing to learn from.  Then all
     documents that have letters stay, and their language stays null.
     """
     if labelled_texts(docs).isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = identify_languages(docs, docs, carry=True).where(F.col("lang_pred") != UNDETERMINED)
-    kept = unpacked(named.withColumn("rest", F.col("rest").withField("lang", F.col("lang_pred"))), docs.columns)
-    return kept
+    named = docs.withColumn("lang", F.struct("lang", language_of(F.col("text"), docs).alias("found")))
+    named = named.where(F.col("lang.found.lang_pred") != UNDETERMINED)
+    return named.withColumn("lang", F.coalesce("lang.lang", "lang.found.lang_pred"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,21 +43,24 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-equal ones."""
+    """Keep one document of each group of near-equal ones.
+
+    Rows that share a doc_id are one document and stay or go together; rows without one stay.
+    """
     copies = near_duplicates(docs, COPY_PERCENT).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that repeat benchmark passages."""
+    """Drop documents that repeat benchmark passages; rows without a doc_id stay."""
     found = contaminated_documents(docs, table(spark, folder, "benchmark"))
     return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the documents; ``exact`` tells whether the ids decode to the text again."""
-    encoded = bpe.encode(docs, tokenizer_definition(), carry=True)
-    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+    encoded = bpe.encode(docs, tokenizer_definition())
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "exact")
 
 
 STAGES = [
