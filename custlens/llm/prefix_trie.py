@@ -52,7 +52,8 @@ def _burst(strings: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
     Each round handles one depth.  There are as many rounds as turns that more
     than ``most`` different conversations have in common.
     """
-    waiting = strings.withColumns({"container": F.lit(ROOT), "heads": F.expr("cast(array() as array<binary>)"), "parent_conv_id": F.lit(None).cast("long")})
+    first = {"container": F.lit(ROOT), "heads": F.expr("cast(array() as array<binary>)"), "parent_conv_id": F.lit(None).cast("long")}
+    waiting = strings.withColumns(first).checkpoint()
     settled, heads, depth = [], [], 0
     while True:
         here = F.octet_length("path") == depth * TURN
@@ -185,7 +186,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, most:
     """
     paths = conversation_paths(turns, conversations).checkpoint()
     strings = paths.groupBy("path").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-    containers, heads = _burst(strings.checkpoint(), most)
+    containers, heads = _burst(strings, most)
     containers = containers.select("container", "path", "conv_id", "copies", "heads", "parent_conv_id")
     nodes = containers.repartition("container").sortWithinPartitions("container", "path").mapInArrow(_sweep_all, f"{_NODES}, heads array<binary>").checkpoint()
     tops = nodes.where("heads is not null")
