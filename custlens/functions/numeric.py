@@ -1,8 +1,10 @@
 """Exact money and ratio arithmetic.
 
 Money columns stay doubles in the tables, but every aggregate is computed in
-whole cents and every rounded ratio with integer arithmetic, so results do
-not depend on summation order and halves round away from zero exactly.
+whole cents and every rounded ratio with integer arithmetic.  So results do not
+depend on summation order, and halves round away from zero exactly, while a
+total stays below 90 trillion (2**53 cents).  Larger amounts are summed and
+divided as doubles: they lose their last digits, but no row and no job is lost.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ def _col(c: Column | str) -> Column:
 
 
 def cents(c: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """A money double as a whole number of minor units; NULL from 10^36 units up."""
-    return F.round(_col(c) * F.lit(10**scale)).try_cast("decimal(36,0)")
+    """A money double as a whole number of minor units."""
+    return F.round(_col(c) * F.lit(float(10**scale)))
 
 
 def money_from_cents(c: Column | str, scale: int = MONEY_SCALE) -> Column:
@@ -34,19 +36,18 @@ def exact_ratio(numerator: Column | str, denominator: Column | str, scale: int)
     Both arguments are whole numbers.  With ``A = 2*|n|*10^s + |d|`` and
     ``B = 2*|d|`` the rounded quotient is ``(A - A mod B) / B``, evaluated in
     38-digit decimals so nothing is lost to floating point; the sign is then
-    restored.  NULL when either side is NULL or the denominator is 0.  The
-    returned double is the nearest one to the exact decimal while the scaled
-    quotient is below 2**53 (for money at 2 places: below 90 trillion).
+    restored.  Where these are too short, the quotient of doubles is rounded.
+    NULL when either side is NULL or the denominator is 0.
     """
-    n = _col(numerator).cast(_WIDE)
-    d = _col(denominator).cast(_WIDE)
-    an, ad = F.abs(n), F.abs(d)
-    a = F.lit(2).cast(_WIDE) * an * F.lit(10**scale).cast(_WIDE) + ad
-    b = F.lit(2).cast(_WIDE) * ad
-    q = ((a - a % b) / b).cast(_WIDE)
+    n, d = _col(numerator), _col(denominator)
+    an, ad = F.abs(n).try_cast(_WIDE), F.abs(d).try_cast(_WIDE)
+    a = F.try_add(F.try_multiply(an, F.lit(2 * 10**scale).cast("decimal(18,0)")), ad)
+    b = F.try_multiply(ad, F.lit(2).cast("decimal(1,0)"))
+    q = F.try_divide(F.try_subtract(a, F.try_mod(a, b)), b)
     sign = F.when((n < 0) != (d < 0), F.lit(-1.0)).otherwise(F.lit(1.0))
     value = sign * q.cast("double") / F.lit(float(10**scale))
-    return F.when(n.isNotNull() & d.isNotNull() & (d != 0), value)
+    rough = F.round(n.cast("double") / d.cast("double"), scale)
+    return F.when(n.isNotNull() & d.isNotNull() & (d != 0), F.coalesce(value, rough))
 
 
 def rounded_money(total_cents: Column | str, scale: int = 2, money_scale: int = MONEY_SCALE) -> Column:

@@ -36,16 +36,18 @@ def tile_of(position: Column, total: Column, tiles: int) -> Column:
     )
 
 
-def exact_ntile(df: DataFrame, order: list[Column], tiles: int, output: str) -> DataFrame:
+def exact_ntile(df: DataFrame, order: list[Column], tiles: int, output: str, within: str | None = None) -> DataFrame:
     """Add ``output`` = ntile(``tiles``) over ``order``.
 
     ``order`` must be a total order (end it with a unique column) for the
     result to be repeatable; ties are otherwise split arbitrarily, as SQL's
-    ``ntile`` does.
+    ``ntile`` does.  ``within`` names a column without NULLs whose values are
+    ranked apart; there is one row to broadcast for each of them.
     """
     checkpoint_dir(df.sparkSession)
     pos, part = "__tile_pos", "__tile_part"
-    placed = df.orderBy(*order).withColumn(pos, F.monotonically_increasing_id()).checkpoint(eager=True)
+    first = [F.col(within).asc()] if within else []
+    placed = df.orderBy(*first, *order).withColumn(pos, F.monotonically_increasing_id()).checkpoint(eager=True)
     part_of = F.shiftright(F.col(pos), _LOCAL_BITS)
     sizes = placed.groupBy(part_of.alias(part)).agg(F.count(F.lit(1)).alias("__n"))
     running = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
@@ -56,8 +58,33 @@ def exact_ntile(df: DataFrame, order: list[Column], tiles: int, output: str) ->
     )
     # One row per partition of ``placed``: bounded by the partition count.
     ranked = placed.join(F.broadcast(offsets), part_of == F.col(part))
+    if within:
+        before = Window.orderBy(within).rowsBetween(Window.unboundedPreceding, -1)
+        groups = placed.groupBy(within).agg(F.count(F.lit(1)).alias("__total"))
+        groups = groups.withColumn("__before", F.coalesce(F.sum("__total").over(before), F.lit(0)))
+        ranked = ranked.drop("__total").join(F.broadcast(groups), within)
+        ranked = ranked.withColumn("__offset", F.col("__offset") - F.col("__before")).drop("__before")
     local = F.col(pos).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     position = F.col("__offset") + local
     return ranked.withColumn(output, tile_of(position, F.col("__total"), tiles)).drop(
         pos, part, "__offset", "__total"
     )
+
+
+def running_totals(df: DataFrame, groups: list[str], order: str, sums: list[str]) -> DataFrame:
+    """Replace each column of ``sums`` by its running total along ``order`` within each group.
+
+    The running sum of a large group is no single-task window: ranges of the
+    sorted table are summed apart, and the totals of the ranges before are
+    added.  ``order`` must be unique within a group.
+    """
+    checkpoint_dir(df.sparkSession)
+    part = "__range"
+    placed = df.repartitionByRange(*groups, order).withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
+    local = Window.partitionBy(part, *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*groups).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range and each group that begins in it.
+    totals = placed.groupBy(part, *groups).agg(*[F.sum(c).alias(c) for c in sums])
+    before = totals.select(part, *groups, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"__before_{c}") for c in sums])
+    summed = placed.withColumns({c: F.sum(c).over(local) for c in sums}).join(before, [part, *groups])
+    return summed.withColumns({c: F.col(c) + F.col(f"__before_{c}") for c in sums}).select(*df.columns)

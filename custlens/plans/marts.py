@@ -153,6 +153,57 @@ def with_recency_days(scored: DataFrame) -> DataFrame:
     return scored.crossJoin(F.broadcast(ref_day)).withColumn("recency_days", days)
 
 
+# Sums per person, and the features made of them; the history of customer_360 adds up the same sums.
+
+def review_measures() -> list[Column]:
+    score, message = F.col("review_score"), F.col("review_comment_message")
+    return [
+        F.count(F.lit(1)).alias("review_count"),
+        F.sum(score).alias("score_sum"),
+        F.count_if(score <= 2).alias("low_count"),
+        F.count(message).alias("comment_count"),
+        F.sum(F.char_length(message)).alias("comment_chars"),
+    ]
+
+
+def review_features() -> list[Column]:
+    return [
+        F.col("review_count"),
+        exact_ratio("score_sum", "review_count", 2).alias("avg_review_score"),
+        exact_ratio("low_count", "review_count", 4).alias("low_score_ratio"),
+        exact_ratio("comment_count", "review_count", 4).alias("comment_ratio"),
+        exact_ratio("comment_chars", "comment_count", 1).alias("avg_comment_length"),
+    ]
+
+
+def basket_features() -> list[Column]:
+    return [
+        exact_ratio("items", "orders", 2).alias("avg_basket_size"),
+        exact_ratio("items_cents", F.col("items") * 100, 2).alias("avg_item_price"),
+        rounded_money("freight_cents", 2).alias("total_freight"),
+        exact_ratio("freight_cents", "items_cents", 4).alias("freight_to_price_ratio"),
+    ]
+
+
+def payment_measures() -> list[Column]:
+    value, installments = cents("payment_value"), F.col("payment_installments")
+    return [
+        F.sum(installments).alias("inst_sum"),
+        F.count(installments).alias("inst_n"),
+        F.max(installments).cast("long").alias("max_installments"),
+        F.sum(value).alias("total_cents"),
+        *[F.sum(F.when(F.col("payment_type") == t, value).otherwise(F.lit(0))).alias(f"{t}_cents") for t in SHARE_TYPES],
+    ]
+
+
+def payment_features() -> list[Column]:
+    return [
+        exact_ratio("inst_sum", "inst_n", 2).alias("avg_installments"),
+        F.col("max_installments"),
+        *[exact_ratio(f"{t}_cents", "total_cents", 4).alias(f"{t}_share") for t in SHARE_TYPES],
+    ]
+
+
 class Marts:
     """Lazily built marts over one set of cleaned tables.
 
@@ -300,23 +351,7 @@ class Marts:
 
     @cached_property
     def customer_review_features(self) -> DataFrame:
-        score = F.col("review_score")
-        message = F.col("review_comment_message")
-        agg = self.eligible_reviews.groupBy(PERSON).agg(
-            F.count(F.lit(1)).alias("review_count"),
-            F.sum(score).alias("score_sum"),
-            F.count_if(score <= 2).alias("low_count"),
-            F.count(message).alias("comment_count"),
-            F.sum(F.char_length(message)).alias("comment_chars"),
-        )
-        return agg.select(
-            PERSON,
-            "review_count",
-            exact_ratio("score_sum", "review_count", 2).alias("avg_review_score"),
-            exact_ratio("low_count", "review_count", 4).alias("low_score_ratio"),
-            exact_ratio("comment_count", "review_count", 4).alias("comment_ratio"),
-            exact_ratio("comment_chars", "comment_count", 1).alias("avg_comment_length"),
-        )
+        return self.eligible_reviews.groupBy(PERSON).agg(*review_measures()).select(PERSON, *review_features())
 
     # -- basket and payments ----------------------------------------------
     @cached_property
@@ -330,13 +365,7 @@ class Marts:
             F.sum("items_cents").alias("items_cents"),
             F.sum("freight_cents").alias("freight_cents"),
         )
-        return agg.select(
-            PERSON,
-            exact_ratio("items", "orders", 2).alias("avg_basket_size"),
-            exact_ratio("items_cents", F.col("items") * 100, 2).alias("avg_item_price"),
-            rounded_money("freight_cents", 2).alias("total_freight"),
-            exact_ratio("freight_cents", "items_cents", 4).alias("freight_to_price_ratio"),
-        )
+        return agg.select(PERSON, *basket_features())
 
     @cached_property
     def eligible_payments(self) -> DataFrame:
@@ -346,25 +375,7 @@ class Marts:
 
     @cached_property
     def person_payment_features(self) -> DataFrame:
-        value = cents("payment_value")
-        installments = F.col("payment_installments")
-        shares = {
-            t: F.sum(F.when(F.col("payment_type") == t, value).otherwise(F.lit(0))).alias(f"{t}_cents")
-            for t in SHARE_TYPES
-        }
-        agg = self.eligible_payments.groupBy(PERSON).agg(
-            F.sum(installments).alias("inst_sum"),
-            F.count(installments).alias("inst_n"),
-            F.max(installments).cast("long").alias("max_installments"),
-            F.sum(value).alias("total_cents"),
-            *shares.values(),
-        )
-        return agg.select(
-            PERSON,
-            exact_ratio("inst_sum", "inst_n", 2).alias("avg_installments"),
-            "max_installments",
-            *[exact_ratio(f"{t}_cents", "total_cents", 4).alias(f"{t}_share") for t in SHARE_TYPES],
-        )
+        return self.eligible_payments.groupBy(PERSON).agg(*payment_measures()).select(PERSON, *payment_features())
 
     @cached_property
     def customer_basket_payment_features(self) -> DataFrame:

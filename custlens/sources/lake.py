@@ -7,6 +7,10 @@ write.  Timestamps are written at microsecond precision.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +29,31 @@ def layer_path(root: str, layer: str, table: str) -> str:
 BUCKET_COLUMN = "key_bucket"
 
 
+_TIMESTAMPS = "spark.sql.parquet.outputTimestampType"
+_writes = {"lock": Lock(), "running": 0, "before": ""}
+
+
+@contextmanager
+def microsecond_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Write Parquet timestamps as microseconds.
+
+    The setting belongs to the session, which parallel writes share: the first
+    one sets it and the last one to finish restores it.
+    """
+    with _writes["lock"]:
+        if not _writes["running"]:
+            _writes["before"] = spark.conf.get(_TIMESTAMPS)
+            spark.conf.set(_TIMESTAMPS, "TIMESTAMP_MICROS")
+        _writes["running"] += 1
+    try:
+        yield
+    finally:
+        with _writes["lock"]:
+            _writes["running"] -= 1
+            if not _writes["running"]:
+                spark.conf.set(_TIMESTAMPS, _writes["before"])
+
+
 def write_snapshot(
     df: DataFrame, root: str, layer: str, table: str, partition_by: str | None = None
 ) -> str:
@@ -33,17 +62,12 @@ def write_snapshot(
     With ``partition_by``, only the partitions present in ``df`` are
     replaced (dynamic partition overwrite); the others are kept.
     """
-    spark = df.sparkSession
     path = layer_path(root, layer, table)
-    previous = spark.conf.get("spark.sql.parquet.outputTimestampType")
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    try:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    with microsecond_timestamps(df.sparkSession):
         writer.parquet(path)
-    finally:
-        spark.conf.set("spark.sql.parquet.outputTimestampType", previous)
     return path
 
 

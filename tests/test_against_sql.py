@@ -12,7 +12,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duck
 
-MODULES = ["cleaning", "marts", "reports", "quality", "profiling", "pipeline", "roundtrip"]
+MODULES = ["cleaning", "marts", "reports", "quality", "profiling", "pipeline", "roundtrip", "behaviour"]
 
 
 def sql_backed_queries():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import Window
@@ -18,7 +19,7 @@ from custlens.functions import (
     trim_to_null,
     utc_day_number,
 )
-from custlens.functions.numeric import cents
+from custlens.functions.numeric import cents, rounded_money
 from custlens.operators import exact_ntile, first_per_key
 
 
@@ -129,5 +130,15 @@ def test_a_line_break_at_the_end_makes_text_unparseable(spark, end):
 
 
 def test_very_large_amounts_are_summed(spark):
-    total = one_col(spark, ["1" + "0" * 20, "0.25", "9" * 60]).select(cents(lenient_decimal("v")).alias("c")).agg({"c": "sum"}).first()[0]
-    assert total == 10**22 + 25
+    summed = lambda *texts: one_col(spark, list(texts)).select(cents(lenient_decimal("v")).alias("c")).agg({"c": "sum"}).first()[0]
+    assert summed("1" + "0" * 20, "0.25") == 1e22
+    assert math.isclose(summed("9" * 60, "0.25"), 1e62, rel_tol=1e-12)
+
+
+@pytest.mark.parametrize("digits", [10, 16, 21, 30, 35, 60, 300])
+def test_ratios_of_any_size(spark, digits):
+    amount = float("7" * digits)
+    df = spark.createDataFrame([(amount, 3, -amount)], "n double, d long, m double")
+    ratio, share, back, rounded = df.select(exact_ratio("n", "d", 2), exact_ratio("n", "m", 4), exact_ratio("d", "n", 4), rounded_money("n")).first()
+    assert math.isclose(ratio, amount / 3, rel_tol=1e-11) and math.isclose(rounded, amount / 100, rel_tol=1e-11)
+    assert (share, back) == (-1.0, 0.0)
