@@ -19,23 +19,27 @@ TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DECIM
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """How many calls each ``call_id`` waits for, one after the other.
+    """How many calls each call of a conversation waits for, one after the other.
 
     Each step doubles the distance that a call looks back along ``after``, so
     a chain of n calls takes log2(n) steps.  Calls that wait for each other in
     a circle have a null level.  A call that waits for an unknown one is first.
     """
-    known = calls.where("call_id is not null").groupBy("call_id").agg(F.min("after").alias("after"))
-    parents = known.select(F.col("call_id").alias("after"), F.lit(1).alias("step"))
-    chain = known.join(parents, "after", "left").select("call_id", F.when(F.col("step") == 1, F.col("after")).alias("back"), F.coalesce("step", F.lit(0)).cast("long").alias("level"))
-    chain = chain.checkpoint()
+    known = calls.dropna(subset=["conv_id", "call_id"]).groupBy("conv_id", "call_id").agg(F.min("after").alias("after"))
+    parents = known.select("conv_id", F.col("call_id").alias("after"), F.lit(1).alias("step"))
+    # First calls wait for none; in a join they would all share one key.
+    first = known.where("after is null").select("conv_id", "call_id", F.col("after").alias("back"), F.lit(0).cast("long").alias("level"))
+    others = known.where("after is not null").join(parents, ["conv_id", "after"], "left")
+    others = others.select("conv_id", "call_id", F.when(F.col("step") == 1, F.col("after")).alias("back"), F.coalesce("step", F.lit(0)).cast("long").alias("level"))
+    chain = first.union(others).checkpoint()
     total, reach = chain.count(), 1
     while reach <= total and not chain.where("back is not null").isEmpty():
-        before = chain.select(F.col("call_id").alias("back"), F.col("back").alias("further"), F.col("level").alias("more"))
-        moving = chain.where("back is not null").join(before, "back").select("call_id", F.col("further").alias("back"), (F.col("level") + F.col("more")).alias("level"))
+        before = chain.select("conv_id", F.col("call_id").alias("back"), F.col("back").alias("further"), F.col("level").alias("more"))
+        moving = chain.where("back is not null").join(before, ["conv_id", "back"])
+        moving = moving.select("conv_id", "call_id", F.col("further").alias("back"), (F.col("level") + F.col("more")).alias("level"))
         chain = chain.where("back is null").union(moving).checkpoint()
         reach *= 2
-    return chain.select("call_id", F.when(F.col("back").isNull(), F.col("level")).alias("level"))
+    return chain.select("conv_id", "call_id", F.when(F.col("back").isNull(), F.col("level")).alias("level"))
 
 
 def _problems(schemas: Mapping[str, Mapping[str, tuple[str, bool]]]) -> Column:
@@ -57,21 +61,26 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     """Link calls with results, order and validate them, and write canonical JSON.
 
     ``calls`` has conv_id, turn, call_id, after (the call_id whose result it
-    needs, or null), name and arguments (JSON text).  ``results`` has call_id,
-    turn and content; of several results the earliest counts.  ``schemas``
+    needs, or null), name and arguments (JSON text).  ``results`` has conv_id,
+    call_id, turn and content; of several results the earliest counts.  An id
+    names a call within its conversation only.  ``schemas``
     gives each tool's parameters as {name: (type, required)}, with a type of
     ``TYPES``.  Returns conv_id, level, turn, call_id, answered, problems (an
     empty array for a valid call) and message, ordered so that within a
     conversation every call follows the one it waits for.
 
     Rows that repeat a call_id all stay and share level and result.  A call
-    without id has level 0 and no result.  Arguments that aren't JSON stay in
+    without id or conversation has level 0 and no result.  Arguments that aren't JSON stay in
     the message as text.  Results without a call are left out.
     """
-    answers = results.where("call_id is not null").groupBy("call_id").agg(F.min(F.struct("turn", "content")).alias("answer"))
-    rows = calls.select("conv_id", "turn", "call_id", "name", "arguments").join(call_levels(calls), "call_id", "left").join(answers, "call_id", "left")
+    keys = ["conv_id", "call_id"]
+    answers = results.dropna(subset=keys).groupBy(keys).agg(F.min(F.struct("turn", "content")).alias("answer"))
+    linked = call_levels(calls).join(answers, keys, "left")
+    rows, named = calls.select("conv_id", "turn", "call_id", "name", "arguments"), F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    alone = rows.where(~named).withColumns({"level": F.lit(0).cast("long"), "answer": F.lit(None).cast(linked.schema["answer"].dataType)})
+    rows = rows.where(named).join(linked, keys).unionByName(alone)
     rows = rows.withColumn("parsed", F.try_parse_json("arguments")).withColumn("fields", F.expr("try_variant_get(parsed, '$', 'map<string,variant>')"))
-    problems = F.concat(_problems(schemas), F.when(F.col("call_id").isNotNull() & F.col("level").isNull(), F.array(F.lit("waits for itself"))).otherwise(F.array().cast("array<string>")))
+    problems = F.concat(_problems(schemas), F.when(F.col("level").isNull(), F.array(F.lit("waits for itself"))).otherwise(F.array().cast("array<string>")))
     # Keys in alphabetical order; a variant sorts its own.
     text = lambda c: F.to_json(F.struct(F.col(c).alias("x")))
     arguments = F.coalesce(F.to_json("parsed"), F.regexp_extract(text("arguments"), r'^(?s)\{"x":(.*)\}$', 1))
@@ -79,7 +88,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     parts = [F.when(arguments != "", F.concat(F.lit('"arguments":'), arguments)), quoted("id", "call_id"), quoted("name", "name"), quoted("result", "answer.content")]
     rows = rows.select(
         "conv_id",
-        F.when(F.col("call_id").isNull(), 0).otherwise(F.col("level")).alias("level"),
+        "level",
         "turn",
         "call_id",
         F.col("answer").isNotNull().alias("answered"),
