@@ -140,13 +140,13 @@ class ByteBpe:
 
 
 #: Bytes of text whose new pieces are merged together.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _loaded: dict[int, tuple[ByteBpe, PieceIds]] = {}
 
 
 def _load(definition: str) -> tuple[ByteBpe, PieceIds]:
-    """The vocabulary and piece memory of this process, kept from task to task."""
+    """The vocabulary of this process, kept from task to task, and its piece memory."""
     key = hash(definition)
     if key not in _loaded:
         _loaded.clear()
@@ -175,5 +175,6 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
                 decoded = pa.array([bpe.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
                 lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.view(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(0)[start:stop], lists, decoded, pc.equal(decoded, texts.fill_null(""))], ["doc_id", "ids", "decoded", "exact"])
+        memory.forget()  # the process may go on to other work
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>, decoded string, exact boolean")
