@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.llm import bpe
-from custlens.llm.documents import unpacked
+from custlens.llm.documents import bound_batches, unpacked
 from custlens.llm.language_id import UNDETERMINED, labelled_texts, language_of
 from custlens.llm.line_dedup import drop_repeated_lines
 from custlens.llm.near_duplicates import near_duplicates
@@ -29,6 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     When no text has a ``lang`` there is nothing to learn from.  Then all
     documents that have letters stay, and their language stays null.
     """
+    bound_batches(spark)
     if labelled_texts(docs).isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
     named = docs.withColumn("lang", F.struct("lang", language_of(F.col("text"), docs).alias("found")))
@@ -38,6 +39,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that many documents share; a document left without any text goes."""
+    bound_batches(spark)
     cleaned = drop_repeated_lines(docs).where("text != ''")
     return unpacked(cleaned.withColumn("rest", F.col("rest").withField("n_chars", F.length("text").cast("long"))), docs.columns)
 
@@ -47,18 +49,21 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
     Rows that share a doc_id are one document and stay or go together; rows without one stay.
     """
+    bound_batches(spark)
     copies = near_duplicates(docs, COPY_PERCENT).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat benchmark passages; rows without a doc_id stay."""
+    bound_batches(spark)
     found = contaminated_documents(docs, table(spark, folder, "benchmark"))
     return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the documents; ``exact`` tells whether the ids decode to the text again."""
+    bound_batches(spark)
     encoded = bpe.encode(docs, tokenizer_definition())
     return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "exact")
 
