@@ -16,8 +16,9 @@ from custlens.functions.text import lenient_decimal, lenient_integer, lenient_ti
 from custlens.operators.dedupe import first_per_key
 from custlens.operators.keys import any_null, key_json
 from custlens.plans.cleaning import SPECS
-from custlens.settings import checkpoint_dir, lake_root
-from custlens.sources.lake import write_snapshot
+from custlens.settings import lake_root
+from custlens.sources.lake import publish_table
+from custlens.sources.named import in_parallel
 from custlens.sources.raw import RAW_COLUMNS, TABLE_NAMES, read_raw_table, read_raw_tables
 
 # Typed columns of the raw tables and the rule that parses each.
@@ -168,76 +169,76 @@ def invalid_review_scores_of(reviews: DataFrame) -> DataFrame:
     return rejected.groupBy(text.alias("score_text")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-# -- row outcomes ------------------------------------------------------------------------
+# -- dropped rows ------------------------------------------------------------------------
 
-def classify_rows(raw: DataFrame, table: str) -> DataFrame:
-    """Outcomes of one raw table as (table, reason, raw_record, copies) rows.
+#: A raw record repeated more often is written out by several tasks.
+COPIES_PER_TASK = 10_000
 
-    ``raw_record`` is the untouched raw row (a struct) and ``copies`` how
-    many raw rows it stands for.  Rows failing the score rule or missing a
-    key part are classified row by row.  The rest are first collapsed into
-    distinct records with a count -- partial aggregation, so even a key with
-    a huge group of exact copies arrives at its reducer as one row per map
-    task -- and per key the winning record (first by the cleaned values,
-    then by the raw text) keeps one copy; every other copy is a duplicate.
+
+def dropped_rows(raw: DataFrame, table: str) -> DataFrame:
+    """The raw rows of one table that cleaning drops, untouched, each with its reason.
+
+    The first reason that applies counts: ``bad_score``, ``null_key``, or
+    ``duplicate`` for a row whose key keeps another row.  The first two are
+    seen row by row.  For the third only rows of repeated keys move: equal
+    records are counted before the shuffle, the winner of each key (first by
+    the cleaned values, then by the raw text) gives up one copy, and the
+    copies left over are written out again one by one.
     """
     spec = SPECS[table]
     keys = list(spec.keys)
     record = "raw_record"
-    carried = raw.select(*spec.columns, F.struct(*spec.columns).alias(record))
-    parsed = spec.parse(carried)
+    parsed = spec.parse(raw.select(*spec.columns, F.struct(*spec.columns).alias(record)))
     rule = spec.row_rule() if spec.row_rule is not None else F.lit(True)
-    early = F.when(~rule, F.lit("bad_score")).when(any_null(keys), F.lit("null_key"))
-    flagged = parsed.withColumn("reason", early)
-    dropped_early = flagged.where(F.col("reason").isNotNull()).select(
-        F.lit(table).alias("table"), "reason", record, F.lit(1).cast("long").alias("copies")
-    )
-    variants = (
-        flagged.where(F.col("reason").isNull())
+    flagged = parsed.withColumn("reason", F.when(~rule, F.lit("bad_score")).when(any_null(keys), F.lit("null_key")))
+    unusable = flagged.where(F.col("reason").isNotNull()).select("reason", f"{record}.*")
+
+    keyed = flagged.where(F.col("reason").isNull()).drop("reason")
+    repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*keys)
+    records = (
+        keyed.join(repeated, keys, "left_semi")
         .groupBy(*spec.columns, record)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    winners = first_per_key(variants, keys, spec.tie_order + [record]).select(
-        *keys, record, F.lit(1).cast("long").alias("won")
+    winners = first_per_key(records, keys, spec.tie_order + [record]).select(*keys, record, F.lit(1).alias("won"))
+    left_over = records.join(winners, keys + [record], "left").select(
+        record, (F.col("copies") - F.coalesce("won", F.lit(0))).alias("copies")
     )
-    marked = variants.join(winners, keys + [record], "left").withColumn(
-        "won", F.coalesce(F.col("won"), F.lit(0).cast("long"))
+    return unusable.unionByName(_written_out(left_over.where("copies > 0"), record))
+
+
+def _written_out(counted: DataFrame, record: str) -> DataFrame:
+    """One row for each copy of a record, a frequent record's spread over the tasks."""
+    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    step = F.lit(COPIES_PER_TASK).cast("long")
+    parts = counted.withColumn("start", F.explode(F.sequence(F.lit(1).cast("long"), "copies", step)))
+    spread = parts.repartition(partitions, record, "start")
+    last = F.least(F.col("copies"), F.col("start") + step - 1)
+    return spread.withColumn("copy", F.explode(F.sequence("start", last))).select(
+        F.lit("duplicate").alias("reason"), f"{record}.*"
     )
-    kept = marked.where(F.col("won") == 1).select(
-        F.lit(table).alias("table"), F.lit("kept").alias("reason"), record, F.lit(1).cast("long").alias("copies")
-    )
-    duplicates = marked.where(F.col("copies") > F.col("won")).select(
-        F.lit(table).alias("table"),
-        F.lit("duplicate").alias("reason"),
-        record,
-        (F.col("copies") - F.col("won")).alias("copies"),
-    )
-    return dropped_early.unionByName(kept).unionByName(duplicates)
 
 
-def classify_all(raw: dict[str, DataFrame]) -> DataFrame:
-    """Outcomes of every raw table, raw records as JSON text (NULLs kept)."""
-    return _union(
-        [
-            classify_rows(df, t).withColumn(
-                "raw_record", F.to_json("raw_record", {"ignoreNullFields": "false"})
-            )
+def quarantine(raw: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write each table's dropped rows to ``<root>/quarantine/<table>`` and read them back.
+
+    The columns are ``table``, ``reason`` and those of the raw table.
+    """
+    return in_parallel(
+        {
+            t: (lambda t=t, df=df: publish_table(dropped_rows(df, t).select(F.lit(t).alias("table"), "*"), root, "quarantine", t))
             for t, df in raw.items()
-        ]
+        }
     )
 
 
-def reason_counts(classified: DataFrame) -> DataFrame:
-    return classified.groupBy("table", "reason").agg(F.sum("copies").alias("rows"))
-
-
-def dropped_rows_by_reason_of(raw: dict[str, DataFrame]) -> DataFrame:
-    return reason_counts(classify_all(raw))
-
-
-def quarantine_rows(classified: DataFrame) -> DataFrame:
-    """Dropped raw records, untouched, with table, reason and copies."""
-    return classified.where(F.col("reason") != "kept")
+def row_outcomes(raw: dict[str, DataFrame], dropped: dict[str, DataFrame]) -> DataFrame:
+    """Rows per table and reason; rows that were not dropped are ``kept``."""
+    kept = [df.select(F.lit(t).alias("table"), F.lit("kept").alias("reason"), F.lit(1).alias("n")) for t, df in raw.items()]
+    lost = [df.select("table", "reason", F.lit(1).alias("n")) for df in dropped.values()]
+    back = [df.select("table", F.lit("kept").alias("reason"), F.lit(-1).alias("n")) for df in dropped.values()]
+    counted = _union(kept + lost + back).groupBy("table", "reason").agg(F.sum("n").alias("rows"))
+    return counted.where("rows > 0")
 
 
 # -- jobs over raw extracts ----------------------------------------------------------
@@ -275,13 +276,8 @@ def invalid_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def dropped_rows_by_reason(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Every raw row accounted for as kept or dropped, with the reason.
 
-    Dropped rows are written to the ``quarantine`` table under the lake root
-    (``output_root`` or the session's).
+    Dropped rows are written to ``quarantine`` under the lake root
+    (``output_root`` or the session's), one folder for each raw table.
     """
     raw = read_raw_tables(spark, source_dir)
-    root = output_root or lake_root(spark)
-    checkpoint_dir(spark)
-    # Classified once; the quarantine write and the counts both read it.
-    classified = classify_all(raw).checkpoint(eager=True)
-    write_snapshot(quarantine_rows(classified), root, "quarantine", "dropped_rows")
-    return reason_counts(classified)
+    return row_outcomes(raw, quarantine(raw, output_root or lake_root(spark)))
