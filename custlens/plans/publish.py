@@ -17,25 +17,21 @@ from pyspark.sql import functions as F
 
 from custlens.plans.cleaning import read_clean_tables
 from custlens.plans.marts import PERSON, Marts, assemble_customer_360
-from custlens.plans.pipeline import in_parallel
 from custlens.plans.quality import GOLD_TABLES, SILVER_TABLES, enforce, key_audit
 from custlens.settings import lake_root
-from custlens.sources.named import switch_names, write_beside
+from custlens.sources.named import switch_names, write_all_beside
 
 #: Persons without an eligible order for more days are inactive.
 RETENTION_DAYS = 730
 
 
-def _write_all(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
-    return in_parallel({name: (lambda df=df, name=name: write_beside(df, root, name)) for name, df in tables.items()})
-
-
-def publish_cleaned(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, schema: str = "silver") -> None:
-    """Publish the five cleaned tables; a failed key audit leaves all names as they were."""
-    folders = _write_all({f"{schema}.{t}": tables[t] for t in SILVER_TABLES}, root)
+def publish_cleaned(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, schema: str = "silver") -> DataFrame:
+    """Publish the five cleaned tables and return their key audit; if that fails, all names stay as they were."""
+    folders = write_all_beside({f"{schema}.{t}": tables[t] for t in SILVER_TABLES}, root)
     written = {t: spark.read.parquet(folders[f"{schema}.{t}"]) for t in SILVER_TABLES}
-    enforce(key_audit(written), "key audit")
+    audit = enforce(key_audit(written), "key audit")
     switch_names(spark, folders)
+    return audit
 
 
 def published(spark: SparkSession, schema: str, tables: list[str]) -> dict[str, DataFrame]:
@@ -49,10 +45,10 @@ def publish_gold(
     build_time = generated_at or dt.datetime.now(dt.timezone.utc)
     marts = Marts(published(spark, silver, SILVER_TABLES), generated_at=build_time, share_staging=True)
     marts.staged  # stored once, before the parallel builds
-    folders = _write_all({f"{gold}.{t}": getattr(marts, t) for t in GOLD_TABLES if t != "customer_360"}, root)
+    folders = write_all_beside({f"{gold}.{t}": getattr(marts, t) for t in GOLD_TABLES if t != "customer_360"}, root)
     rfm, reviews, basket_payment = (spark.read.parquet(folder) for folder in folders.values())
     wide = assemble_customer_360(rfm, marts.latest_profile, reviews, basket_payment, marts.build_time())
-    folders |= _write_all({f"{gold}.customer_360": wide}, root)
+    folders |= write_all_beside({f"{gold}.customer_360": wide}, root)
     switch_names(spark, folders)
 
 
@@ -86,7 +82,7 @@ def without_persons(tables: Mapping[str, DataFrame], persons: DataFrame) -> dict
 
 def overwrite_older_versions(spark: SparkSession, root: str, names: list[str]) -> None:
     """Replace the version before the current one by a copy of the current one."""
-    _write_all({name: spark.table(name) for name in names}, root)
+    write_all_beside({name: spark.table(name) for name in names}, root)
 
 
 def purge_persons(spark: SparkSession, root: str, persons: DataFrame, cleaned: list[str], gold: str) -> None:
@@ -98,7 +94,7 @@ def purge_persons(spark: SparkSession, root: str, persons: DataFrame, cleaned: l
     persons = persons.checkpoint()  # their source is rebuilt below
     for schema in cleaned:
         kept = without_persons(published(spark, schema, SILVER_TABLES), persons)
-        switch_names(spark, _write_all({f"{schema}.{t}": df for t, df in kept.items()}, root))
+        switch_names(spark, write_all_beside({f"{schema}.{t}": df for t, df in kept.items()}, root))
     publish_gold(spark, root, cleaned[-1], gold)
     names = [f"{schema}.{t}" for schema in cleaned for t in SILVER_TABLES] + [f"{gold}.{t}" for t in GOLD_TABLES]
     overwrite_older_versions(spark, root, names)

@@ -9,11 +9,14 @@ results are brought to the driver, to decide whether to stop a run.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +24,8 @@ from custlens.functions.scoring import SEGMENTS
 from custlens.operators.keys import any_null
 from custlens.plans.cleaning import KEYS
 from custlens.plans.marts import PERSON, Marts, assemble_customer_360
-from custlens.settings import checkpoint_dir
+from custlens.settings import checkpoint_dir, lake_root
+from custlens.sources.lake import layer_path, write_snapshot
 
 ACCEPTED_STATUSES = [
     "delivered",
@@ -195,23 +199,27 @@ class Check:
     test: str
 
 
-def _failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row, column ``failures``, for one declared check."""
+def _key_failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
+    """One row, column ``failures``, for a check that compares rows with each other."""
     df = tables[check.table]
     c = F.col(check.column)
     if check.test == "unique":
-        dup = df.where(c.isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        return dup.agg(F.count(F.lit(1)).alias("failures"))
-    if check.test == "relationships":
+        failing = df.where(c.isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    else:
         parent, parent_col = RELATIONSHIPS[(check.table, check.column)]
-        return orphans(df, tables[parent], check.column, parent_col).agg(
-            F.count(F.lit(1)).alias("failures")
-        )
+        failing = orphans(df, tables[parent], check.column, parent_col)
+    return failing.agg(F.count(F.lit(1)).alias("failures"))
+
+
+def _row_failures(check: Check) -> Column:
+    """The failures of a check that looks at one row at a time, as an aggregate."""
+    c = F.col(check.column)
+    if check.test == "not_null":
+        return F.count_if(c.isNull())
     if check.test == "accepted_values":
-        bad = values_outside(df, check.column, ACCEPTED_VALUES[(check.table, check.column)])
-        return bad.agg(F.count(F.lit(1)).alias("failures"))
+        return F.count_distinct(F.when(~c.isin(*ACCEPTED_VALUES[(check.table, check.column)]), c))
     if check.test == "non_negative":
-        return negative_monetary_or_recency(df).agg(F.count(F.lit(1)).alias("failures"))
+        return F.count_if((F.col("monetary") < 0) | (F.col("recency_days") < 0))
     raise ValueError(check.test)
 
 
@@ -259,25 +267,18 @@ DECLARED_CHECKS = [
 def quality_report(tables: dict[str, DataFrame], checks: list[Check] = DECLARED_CHECKS) -> DataFrame:
     """One row per check: table, column, test, failures, passed.
 
-    All NULL checks of a table share one scan.
+    All checks of a table that look at one row at a time share one scan.
     """
-    frames = [
-        _failures(ch, tables).select(
-            F.lit(ch.table).alias("table"),
-            F.lit(ch.column).alias("column"),
-            F.lit(ch.test).alias("test"),
-            F.col("failures").cast("long").alias("failures"),
-        )
-        for ch in checks
-        if ch.test != "not_null"
-    ]
-    never_null = [(ch.table, ch.column) for ch in checks if ch.test == "not_null"]
-    if never_null:
-        frames.append(
-            not_null_counts(tables, never_null).select(
-                "table", "column", F.lit("not_null").alias("test"), F.col("null_rows").alias("failures")
-            )
-        )
+    frames, by_table = [], {}
+    for ch in checks:
+        if ch.test in ("unique", "relationships"):
+            named = [F.lit(value).alias(name) for name, value in vars(ch).items()]
+            frames.append(_key_failures(ch, tables).select(*named, "failures"))
+        else:
+            by_table.setdefault(ch.table, []).append(ch)
+    for table, shared in by_table.items():
+        found = [F.struct(F.lit(ch.column).alias("column"), F.lit(ch.test).alias("test"), _row_failures(ch).alias("failures")) for ch in shared]
+        frames.append(tables[table].agg(F.array(*found).alias("found")).select(F.lit(table).alias("table"), F.inline("found")))
     return _union(frames).withColumn("passed", F.col("failures") == 0)
 
 
@@ -292,8 +293,26 @@ def failed_checks(report_rows) -> list[str]:
     return [f"{r['table']}.{r['column']} {r['test']}" for r in report_rows if not r["passed"]]
 
 
-def silver_and_gold(m: Marts) -> dict[str, DataFrame]:
-    """The nine checked tables built from one set of cleaned tables.
+RUN_SCHEMA = "run_id string not null, finished_at timestamp not null, status string not null, failed_checks array<string> not null"
+
+
+def record_run(report: DataFrame, root: str) -> tuple[str, DataFrame, list[str]]:
+    """Run the checks of a report once, store it, and log the run as passed or failed.
+
+    Returns the run's id, the finished report and the names of the failed checks.
+    """
+    spark, run_id = report.sparkSession, uuid.uuid4().hex
+    rows = report.collect()
+    failed = failed_checks(rows)
+    finished = spark.createDataFrame(rows, report.schema)
+    write_snapshot(finished, root, "runs", f"quality_{run_id}")
+    entry = (run_id, dt.datetime.now(dt.timezone.utc), "failed" if failed else "passed", failed)
+    spark.createDataFrame([entry], RUN_SCHEMA).write.mode("append").parquet(layer_path(root, "runs", "log"))
+    return run_id, finished, failed
+
+
+def silver_and_gold(m: Marts, silver: Iterable[str] = SILVER_TABLES) -> dict[str, DataFrame]:
+    """The checked tables built from one set of cleaned tables: all of gold, and ``silver``.
 
     Each table is read by several checks, so all are materialised once
     (checkpoints, taken side by side), silver tables with the checked columns only; customer_360 is then assembled from
@@ -302,7 +321,7 @@ def silver_and_gold(m: Marts) -> dict[str, DataFrame]:
     checkpoint_dir(m.tables["orders"].sparkSession)
     m.staged  # read by every gold mart: materialise it first
     first = {
-        **{t: m.tables[t].select(checked_columns(t)) for t in SILVER_TABLES},
+        **{t: m.tables[t].select(checked_columns(t)) for t in silver},
         "customer_rfm": m.customer_rfm,
         "customer_review_features": m.customer_review_features,
         "customer_basket_payment_features": m.customer_basket_payment_features,
@@ -349,12 +368,14 @@ def prewrite_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated values in the six columns declared unique."""
-    return unique_violations(silver_and_gold(Marts.from_raw(spark, source_dir, share_staging=True)))
+    m = Marts.from_raw(spark, source_dir, share_staging=True)
+    return unique_violations(silver_and_gold(m, {t for t, _ in UNIQUE_COLUMNS} & {*SILVER_TABLES}))
 
 
 def check_not_null_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL counts in the eleven columns declared not NULL."""
-    return not_null_counts(silver_and_gold(Marts.from_raw(spark, source_dir, share_staging=True)))
+    m = Marts.from_raw(spark, source_dir, share_staging=True)
+    return not_null_counts(silver_and_gold(m, {t for t, _ in NOT_NULL_COLUMNS} & {*SILVER_TABLES}))
 
 
 def check_orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -403,10 +424,10 @@ def check_monetary_recency_non_negative(spark: SparkSession, source_dir: str) ->
     return negative_monetary_or_recency(Marts.from_raw(spark, source_dir, share_staging=True).person_value_and_recency)
 
 
-def gold_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_quality_report(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """The 25 declared checks on the silver and gold tables, one row each.
 
-    Returns the report; :func:`custlens.plans.pipeline.full_refresh` is the
-    step that marks a run failed when a check fails.
+    All of them run; the run log under the lake root says whether any failed.
     """
-    return quality_report(silver_and_gold(Marts.from_raw(spark, source_dir, share_staging=True)))
+    tables = silver_and_gold(Marts.from_raw(spark, source_dir, share_staging=True))
+    return record_run(quality_report(tables), output_root or lake_root(spark))[1]

@@ -6,8 +6,8 @@ by the non-key columns ascending, NULLs last.  Because that winner is a
 minimum over all rows ever seen, merging batches in any order, or the same
 batch twice, gives exactly the full-rebuild table.
 
-Two layouts are supported.  A plain table is rewritten whole on each merge.
-A table partitioned by a hash bucket of its key
+Two layouts are supported.  A published table is rewritten whole on each merge.
+A folder partitioned by a hash bucket of the key
 (:func:`merge_into_bucketed_silver`) has only the buckets the batch touches
 read, re-ranked and replaced; the rest of the table is not read or written.
 """
@@ -22,43 +22,36 @@ from custlens.operators.dedupe import first_per_key
 from custlens.plans.cleaning import SPECS
 from custlens.settings import checkpoint_dir
 from custlens.sources.lake import BUCKET_COLUMN, is_missing_path, layer_path, read_layer_table, write_snapshot
+from custlens.sources.named import switch_names, write_beside
 
 
-def current_silver(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    try:
-        return read_layer_table(spark, root, "silver", table)
-    except AnalysisException as error:
-        if not is_missing_path(error):
-            raise
-        return None
-
-
-def merge_into_silver(spark: SparkSession, root: str, table: str, raw_batch: DataFrame) -> DataFrame:
-    """Clean ``raw_batch`` and merge it into ``<root>/silver/<table>``.
+def merge_into_silver(
+    spark: SparkSession, root: str, table: str, raw_batch: DataFrame, schema: str = "silver"
+) -> DataFrame:
+    """Clean ``raw_batch`` and merge it into the published table ``<schema>.<table>``.
 
-    The merged table is checkpointed before it replaces the silver path, so
-    the write never reads the files it overwrites.  Returns the new table.
+    The merged table is written beside the one it reads, which stays in place
+    until the new one is complete.  Returns the new table.
     """
     spec = SPECS[table]
     keys = list(spec.keys)
+    name = f"{schema}.{table}"
     incoming = spec.clean(raw_batch)
-    existing = current_silver(spark, root, table)
-    if existing is None:
+    if not spark.catalog.tableExists(name):
         merged = incoming
     else:
         # Only keys present in the batch can change their winner: those are
         # re-ranked together with the batch, the rest pass through.  Both
         # joins take just the batch's key set on their right side, which
         # Spark broadcasts when it is small, leaving the table unshuffled.
+        existing = spark.table(name)
         batch_keys = incoming.select(*keys)
         untouched = existing.join(batch_keys, keys, "left_anti")
         touched = existing.join(batch_keys, keys, "left_semi")
         winners = first_per_key(touched.unionByName(incoming), keys, spec.tie_order)
         merged = untouched.unionByName(winners)
-    checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    write_snapshot(merged, root, "silver", table)
-    return read_layer_table(spark, root, "silver", table)
+    switch_names(spark, {name: write_beside(merged, root, name)})
+    return spark.table(name)
 
 
 def key_bucket(keys: list[str], buckets: int) -> Column:

@@ -11,7 +11,9 @@ import pytest
 from custlens.plans import pipeline, quality, reports
 from custlens.plans.marts import Marts
 from custlens.plans.pipeline import run_refresh
-from custlens.plans.quality import QualityGateFailed
+from custlens.plans.publish import publish_cleaned
+from custlens.plans.quality import GOLD_TABLES, SILVER_TABLES, QualityGateFailed
+from custlens.sources.named import current_folder
 from custlens.sources.raw_source import RawSource
 from tests import golden
 
@@ -22,16 +24,21 @@ def fresh(scratch: str, name: str) -> str:
     return tempfile.mkdtemp(prefix=f"{name}-", dir=scratch)
 
 
+def stored(spark):
+    """The tables that the names lead to now, also after the names have moved on."""
+    layers = {"bronze": SILVER_TABLES, "silver": SILVER_TABLES, "gold": GOLD_TABLES}
+    return {f"{layer}.{t}": spark.table(f"{layer}.{t}") for layer, tables in layers.items() for t in tables}
+
+
 @pytest.fixture(scope="module")
 def refreshed(spark, scratch):
     src = golden.write_extracts(os.path.join(fresh(scratch, "golden"), "raw"))
-    root = fresh(scratch, "lake")
-    result = run_refresh(spark, RawSource(src, "csv"), root, generated_at=BUILD)
-    return src, root, result
+    result = run_refresh(spark, RawSource(src, "csv"), fresh(scratch, "lake"), generated_at=BUILD)
+    return src, stored(spark), result
 
 
 def test_clean_counts(spark, refreshed):
-    src, root, result = refreshed
+    src, _, result = refreshed
     rows = {(r.layer, r.table): r.rows for r in result.tables.collect()}
     assert rows[("silver", "customers")] == 9
     assert rows[("silver", "orders")] == 10
@@ -48,8 +55,8 @@ def test_all_checks_pass(refreshed):
 
 
 def test_customer_360_values(spark, refreshed):
-    _, root, _ = refreshed
-    c360 = {r.customer_unique_id: r for r in spark.read.parquet(f"{root}/gold/customer_360").collect()}
+    _, tables, _ = refreshed
+    c360 = {r.customer_unique_id: r for r in tables["gold.customer_360"].collect()}
     assert set(c360) == set(golden.EXPECTED_RFM)
     for person, exp in golden.EXPECTED_RFM.items():
         r = c360[person]
@@ -66,8 +73,8 @@ def test_customer_360_values(spark, refreshed):
 
 
 def test_dashboard_figures(spark, refreshed):
-    _, root, _ = refreshed
-    c360 = spark.read.parquet(f"{root}/gold/customer_360")
+    _, tables, _ = refreshed
+    c360 = tables["gold.customer_360"]
     kpi = reports.kpi_summary_of(c360).first()
     assert (kpi.customers, kpi.total_revenue, kpi.avg_review_score) == (7, 819.0, 2.83)
     by_state = [(r.customer_state, r.revenue) for r in reports.revenue_by_state_of(c360).collect()]
@@ -75,12 +82,10 @@ def test_dashboard_figures(spark, refreshed):
 
 
 def test_rerun_gives_identical_tables(spark, refreshed, scratch):
-    src, root, _ = refreshed
-    again = fresh(scratch, "lake")
-    run_refresh(spark, RawSource(src, "csv"), again, generated_at=BUILD)
-    for layer, table in [("silver", "orders"), ("gold", "customer_360"), ("gold", "customer_rfm")]:
-        a = spark.read.parquet(f"{root}/{layer}/{table}")
-        b = spark.read.parquet(f"{again}/{layer}/{table}")
+    src, tables, _ = refreshed
+    run_refresh(spark, RawSource(src, "csv"), fresh(scratch, "lake"), generated_at=BUILD)
+    for name in ["silver.orders", "gold.customer_360", "gold.customer_rfm"]:
+        a, b = tables[name], spark.table(name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -88,8 +93,8 @@ def test_rerun_gives_identical_tables(spark, refreshed, scratch):
 
 def run_variant(spark, scratch, **overrides):
     src = golden.write_extracts(os.path.join(fresh(scratch, "variant"), "raw"), overrides)
-    root = fresh(scratch, "lake")
-    return run_refresh(spark, RawSource(src, "csv"), root, generated_at=BUILD), root
+    result = run_refresh(spark, RawSource(src, "csv"), fresh(scratch, "lake"), generated_at=BUILD)
+    return result, stored(spark)
 
 
 def test_missing_or_header_only_extract_fails_source_audit(spark, scratch):
@@ -101,25 +106,36 @@ def test_missing_or_header_only_extract_fails_source_audit(spark, scratch):
     assert err.value.failing == ["order_items", "order_reviews"]
 
 
-def test_no_valid_review_blocks_every_bronze_write(spark, scratch):
+def test_no_valid_review_leaves_every_table_in_place(spark, refreshed, scratch):
     lines = golden.REVIEWS.replace(",5,", ",9,").replace(",2,", ",9,").replace(",4,", ",9,").replace(",1,", ",9,")
     src = golden.write_extracts(os.path.join(fresh(scratch, "variant"), "raw"), {"order_reviews": lines})
     root = fresh(scratch, "lake")
+    names = list(stored(spark))
+    before = [current_folder(spark, name) for name in names]
     with pytest.raises(QualityGateFailed) as err:
-        pipeline.ingest_bronze_tables(spark, RawSource(src, "csv"), root)
+        run_refresh(spark, RawSource(src, "csv"), root)
     assert err.value.failing == ["order_reviews"]
-    assert not os.path.exists(os.path.join(root, "bronze"))
+    assert [current_folder(spark, name) for name in names] == before
+
+
+def test_gold_is_rebuilt_without_extracts(spark, refreshed, scratch):
+    _, tables, _ = refreshed
+    root = fresh(scratch, "lake")
+    publish_cleaned(spark, {t: tables[f"silver.{t}"] for t in SILVER_TABLES}, root)
+    gold = pipeline.build_gold(spark, root, BUILD)
+    assert set(gold) == set(GOLD_TABLES)
+    assert gold["customer_360"].exceptAll(tables["gold.customer_360"]).isEmpty()
 
 
 def test_unknown_status_fails_check_but_stays_eligible(spark, scratch):
-    result, root = run_variant(spark, scratch, orders=golden.ORDERS.replace("o4,c4,delivered", "o4,c4,lost"))
+    result, tables = run_variant(spark, scratch, orders=golden.ORDERS.replace("o4,c4,delivered", "o4,c4,lost"))
     assert result.failed_checks == ["orders.order_status accepted_values"]
-    c360 = {r.customer_unique_id: r for r in spark.read.parquet(f"{root}/gold/customer_360").collect()}
+    c360 = {r.customer_unique_id: r for r in tables["gold.customer_360"].collect()}
     assert c360["uC"].frequency == 1
 
 
 def test_orphan_item_fails_relationship_only(spark, scratch):
-    result, root = run_variant(spark, scratch, order_items=golden.ITEMS + "o99,1,,,,5.00,1.00\n")
+    result, tables = run_variant(spark, scratch, order_items=golden.ITEMS + "o99,1,,,,5.00,1.00\n")
     assert result.failed_checks == ["order_items.order_id relationships"]
 
 
@@ -130,9 +146,9 @@ def test_orphan_review_changes_nothing(spark, scratch):
 
 def test_refund_shows_in_row_rule(spark, scratch):
     payments = golden.PAYMENTS.replace("o3,1,credit_card,10,330.00", "o3,1,credit_card,10,-1.00")
-    result, root = run_variant(spark, scratch, order_payments=payments)
+    result, tables = run_variant(spark, scratch, order_payments=payments)
     assert result.failed_checks == ["customer_360.monetary non_negative"]
-    bad = quality.negative_monetary_or_recency(spark.read.parquet(f"{root}/gold/customer_360")).collect()
+    bad = quality.negative_monetary_or_recency(tables["gold.customer_360"]).collect()
     assert [(r.customer_unique_id, r.monetary) for r in bad] == [("uB", -1.0)]
 
 
@@ -143,34 +159,34 @@ def test_blank_state_fails_not_null(spark, scratch):
 
 def test_impossible_date_gives_null_recency_and_top_tile(spark, scratch):
     orders = golden.ORDERS.replace("o6,c6,invoiced,2018-02-01 09:00:00", "o6,c6,invoiced,2018-02-30 00:00:00")
-    _, root = run_variant(spark, scratch, orders=orders)
-    uE = [r for r in spark.read.parquet(f"{root}/gold/customer_rfm").collect() if r.customer_unique_id == "uE"][0]
+    _, tables = run_variant(spark, scratch, orders=orders)
+    uE = [r for r in tables["gold.customer_rfm"].collect() if r.customer_unique_id == "uE"][0]
     assert (uE.recency_days, uE.r_score) == (None, 4)
 
 
 def test_latest_address_tie_goes_to_greatest_order_id(spark, scratch):
     orders = golden.ORDERS.replace("o1,c1,delivered,2018-01-10 10:00:00", "o1,c1,delivered,2018-06-30 00:01:00")
-    _, root = run_variant(spark, scratch, orders=orders)
-    uA = [r for r in spark.read.parquet(f"{root}/gold/customer_360").collect() if r.customer_unique_id == "uA"][0]
+    _, tables = run_variant(spark, scratch, orders=orders)
+    uA = [r for r in tables["gold.customer_360"].collect() if r.customer_unique_id == "uA"][0]
     assert uA.customer_city == "rio de janeiro"  # o2 > o1
 
 
 def test_repeated_payment_key_keeps_first_by_values(spark, scratch):
-    _, root = run_variant(spark, scratch, order_payments=golden.PAYMENTS + "o3,1,boleto,1,5.00\n")
-    o3 = [r for r in spark.read.parquet(f"{root}/silver/order_payments").collect() if r.order_id == "o3"]
+    _, tables = run_variant(spark, scratch, order_payments=golden.PAYMENTS + "o3,1,boleto,1,5.00\n")
+    o3 = [r for r in tables["silver.order_payments"].collect() if r.order_id == "o3"]
     assert [(r.payment_type, r.payment_value) for r in o3] == [("boleto", 5.0)]
 
 
 def test_third_order_raises_frequency_score(spark, scratch):
     orders = golden.ORDERS + "o11,c1,delivered,2018-05-01 10:00:00,,,,\n"
-    _, root = run_variant(spark, scratch, orders=orders)
-    uA = [r for r in spark.read.parquet(f"{root}/gold/customer_rfm").collect() if r.customer_unique_id == "uA"][0]
+    _, tables = run_variant(spark, scratch, orders=orders)
+    uA = [r for r in tables["gold.customer_rfm"].collect() if r.customer_unique_id == "uA"][0]
     assert (uA.frequency, uA.f_score) == (3, 3)
 
 
 def test_key_audit_names_every_failing_table(spark, refreshed):
-    _, root, _ = refreshed
-    silver = pipeline.read_silver(spark, root)
+    _, tables, _ = refreshed
+    silver = {t: tables[f"silver.{t}"] for t in SILVER_TABLES}
     orders = silver["orders"]
     silver["orders"] = orders.unionByName(orders.where("order_id = 'o1'"))
     silver["order_items"] = silver["order_items"].withColumn("order_id", silver["order_items"].order_id.substr(9, 1))
@@ -180,19 +196,25 @@ def test_key_audit_names_every_failing_table(spark, refreshed):
 
 
 def test_marts_from_silver_match_published_gold(spark, refreshed):
-    _, root, _ = refreshed
-    marts = Marts(pipeline.read_silver(spark, root))
-    published = spark.read.parquet(f"{root}/gold/customer_rfm")
+    _, tables, _ = refreshed
+    marts = Marts({t: tables[f"silver.{t}"] for t in SILVER_TABLES})
+    published = tables["gold.customer_rfm"]
     assert marts.customer_rfm.exceptAll(published).count() == 0
 
 
 def test_snapshots_store_microsecond_timestamps(refreshed):
-    import glob
-
     import pyarrow.parquet as pq
 
-    _, root, _ = refreshed
-    files = glob.glob(f"{root}/bronze/orders/*.parquet")
-    assert files
-    column = pq.read_schema(files[0]).field("order_purchase_timestamp")
+    _, tables, _ = refreshed
+    file = tables["bronze.orders"].inputFiles()[0].removeprefix("file://")
+    column = pq.read_schema(file).field("order_purchase_timestamp")
     assert str(column.type).startswith("timestamp[us")
+
+
+def test_report_of_raw_extracts_logs_a_failed_run(spark, odd_dir, scratch):
+    root = fresh(scratch, "lake")
+    report = quality.gold_quality_report(spark, odd_dir, root).collect()
+    failed = quality.failed_checks(report)
+    assert len(report) == 25 and failed
+    (run,) = spark.read.parquet(f"{root}/runs/log").collect()
+    assert (run.status, run.failed_checks) == ("failed", failed)

@@ -19,13 +19,12 @@ def test_batch_marts_use_no_python(spark, small_dir):
 def test_status_filter_reaches_the_silver_scan(spark, small_dir, scratch):
     import tempfile
 
-    from custlens.plans.pipeline import read_silver
-    from custlens.sources.lake import write_snapshot
+    from custlens.plans.publish import publish_cleaned, published
+    from custlens.plans.quality import SILVER_TABLES
 
     root = tempfile.mkdtemp(prefix="plans-", dir=scratch)
-    for table, df in marts.Marts.from_raw(spark, small_dir).tables.items():
-        write_snapshot(df, root, "silver", table)
-    stg = marts.Marts(read_silver(spark, root)).stg_orders
+    publish_cleaned(spark, marts.Marts.from_raw(spark, small_dir).tables, root, "pushed")
+    stg = marts.Marts(published(spark, "pushed", SILVER_TABLES)).stg_orders
     scans = [line for line in stg._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
     orders_scan = [line for line in scans if "order_status" in line][0]
     pushed = orders_scan.split("PushedFilters: ")[1]
@@ -75,3 +74,14 @@ def test_null_checks_scan_each_table_once(spark, small_dir):
     tables = {t: spark.read.parquet(f"{small_dir}/raw_{t}.parquet") for t in ("customers", "orders")}
     pairs = [("customers", "customer_id"), ("customers", "customer_unique_id"), ("orders", "order_id"), ("orders", "customer_id")]
     assert plan_text(quality.not_null_counts(tables, pairs)).count("FileScan") == 2
+
+
+def test_checks_on_single_rows_share_one_scan(spark, small_dir):
+    from custlens.plans import quality
+
+    tables = {"orders": spark.read.parquet(f"{small_dir}/raw_orders.parquet")}
+    declared = [ch for ch in quality.DECLARED_CHECKS if ch.table == "orders"]
+    single = [ch for ch in declared if ch.test in ("not_null", "accepted_values")]
+    assert len(single) == 3
+    assert plan_text(quality.quality_report(tables, single)).count("FileScan") == 1
+    assert plan_text(quality.quality_report(tables, [declared[0], *single])).count("FileScan") == 2

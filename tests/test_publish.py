@@ -59,6 +59,16 @@ def test_failed_writes_and_audits_leave_the_version_before(spark, shop, scratch)
     assert current_folder(spark, "kept.orders") != before and spark.table("kept.orders").count() == 9
 
 
+def test_a_session_without_the_name_keeps_stored_versions(spark, shop, scratch):
+    root = tempfile.mkdtemp(dir=scratch)
+    publish.publish_cleaned(spark, shop, root, "forgotten")
+    before = current_folder(spark, "forgotten.orders")
+    spark.sql("DROP VIEW forgotten.orders")
+    publish.publish_cleaned(spark, {**shop, "orders": shop["orders"].where("order_id != 'o1'")}, root, "forgotten")
+    assert spark.table("forgotten.orders").count() == 9
+    assert same(spark.read.parquet(before), shop["orders"])
+
+
 def test_purge_leaves_no_trace_of_a_person(spark, shop, scratch):
     root = tempfile.mkdtemp(dir=scratch)
     publish.publish_cleaned(spark, shop, root, "p_bronze")

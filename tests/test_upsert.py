@@ -14,9 +14,9 @@ def test_merge_in_any_order_equals_full_clean(spark, scratch, odd_dir):
     for table in TABLE_NAMES:
         raw = read_raw_table(spark, odd_dir, table)
         a, b = raw.randomSplit([0.5, 0.5], seed=11)
-        merge_into_silver(spark, root, table, b)
-        merge_into_silver(spark, root, table, a)
-        final = merge_into_silver(spark, root, table, a)
+        merge_into_silver(spark, root, table, b, "merged")
+        merge_into_silver(spark, root, table, a, "merged")
+        final = merge_into_silver(spark, root, table, a, "merged")
         full = SPECS[table].clean(raw)
         assert final.exceptAll(full).count() == 0, table
         assert full.exceptAll(final).count() == 0, table
