@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.sources.lake import is_missing_path
-from custlens.sources.raw import CSV_OPTIONS, TABLE_NAMES, raw_schema
+from custlens.sources.raw import TABLE_NAMES, raw_schema, read_raw_csv
+
+#: Only these extracts hold text typed by people, which may contain line breaks.
+FREE_TEXT_TABLES = ("customers", "order_reviews")
 
 
 @dataclass(frozen=True)
@@ -30,11 +33,13 @@ class RawSource:
         return f"{self.location.rstrip('/')}/{(self.pattern or default).format(table=table)}"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read one extract with its all-text schema."""
-        reader = spark.read.schema(raw_schema(table))
+        """Read one extract with its all-text schema.
+
+        CSV files without free text are split, so a large one is read by many tasks.
+        """
         if self.format == "parquet":
-            return reader.parquet(self.path(table))
-        return reader.options(**CSV_OPTIONS).csv(self.path(table))
+            return spark.read.schema(raw_schema(table)).parquet(self.path(table))
+        return read_raw_csv(spark, self.path(table), table, multiline=table in FREE_TEXT_TABLES)
 
     def row_counts(self, spark: SparkSession, tables: list[str] = TABLE_NAMES) -> DataFrame:
         """Data rows per expected extract.

@@ -32,3 +32,17 @@ def test_audit_counts_empty_and_rejects_damaged_files(spark, tmp_path):
 def test_a_mart_opens_only_its_tables(spark, odd_dir, tmp_path):
     (tmp_path / "raw_order_payments.parquet").symlink_to(f"{odd_dir}/raw_order_payments.parquet")
     assert marts.order_value(spark, str(tmp_path)).count() > 0
+
+
+def test_csv_files_without_free_text_are_split(spark, tmp_path):
+    columns = RAW_COLUMNS["order_payments"]
+    lines = [",".join(columns)] + [f"o{i},1,boleto,1,{i}.00" for i in range(2000)]
+    (tmp_path / "order_payments.csv").write_text("\n".join(lines) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        payments = RawSource(str(tmp_path), "csv").read(spark, "order_payments")
+        assert payments.rdd.getNumPartitions() > 1
+        assert {r.order_id for r in payments.collect()} == {f"o{i}" for i in range(2000)} and payments.count() == 2000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
