@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from custlens.functions.dates import utc_day_number
 from custlens.plans.cleaning import read_clean_tables
 from custlens.plans.marts import PERSON, Marts
+from custlens.settings import checkpoint_dir
 
 SEED = 7
 # Review ids ending in one of these hex digits are held out from training.
@@ -182,6 +183,8 @@ def fit_churn_model(tables: dict[str, DataFrame], horizon_days: int = 90) -> tup
     labelled = churn_features(past.customer_360).join(later, PERSON, "left").withColumn(
         "label", F.when(F.col("returned").isNull(), 1.0).otherwise(0.0)
     )
+    checkpoint_dir(labelled.sparkSession)
+    labelled = labelled.checkpoint()  # the scaler and the model both read it
     return churn_pipeline().fit(labelled), labelled
 
 
@@ -238,7 +241,8 @@ def cluster_pipeline(k: int = 5) -> Pipeline:
 def cluster_persons(c360: DataFrame, k: int = 5) -> DataFrame:
     """k-means cluster of every non-NULL person on standardised features."""
     shown = ["recency_days", "frequency", "monetary", "avg_review_score", "avg_basket_size"]
-    features = churn_features(c360, keep=shown)
+    checkpoint_dir(c360.sparkSession)
+    features = churn_features(c360, keep=shown).checkpoint()  # read for scaling, clustering and assignment
     assigned = cluster_pipeline(k).fit(features).transform(features)
     return assigned.select(
         PERSON,

@@ -67,6 +67,6 @@ def test_published_customer_360_is_the_gold_table(spark, small_dir, scratch):
 
     root = tempfile.mkdtemp(prefix="gold-", dir=scratch)
     published = publish_customer_360(spark, small_dir, output_root=root)
-    again = spark.read.parquet(f"{root}/gold/customer_360")
+    again = spark.table("gold.customer_360")
     assert published.count() == again.count() > 0
     assert published.select("feature_generated_at").distinct().count() == 1
