@@ -164,13 +164,16 @@ def churn_pipeline() -> Pipeline:
     return Pipeline(stages=[assemble, scale, lr])
 
 
-def fit_churn_model(tables: dict[str, DataFrame], horizon_days: int = 90) -> tuple[PipelineModel, DataFrame]:
+def fit_churn_model(tables: dict[str, DataFrame], horizon_days: int = 90) -> tuple[PipelineModel | None, DataFrame | None]:
     """Fit on features as of the cutoff; label = no eligible order after it.
 
-    Returns the model and the labelled training frame.
+    Returns the model and the labelled training frame, or None for both when no
+    person has an order old enough to learn from.
     """
     current = Marts(tables, share_staging=True)
     ref_day = current.stg_orders.agg(F.max(utc_day_number("order_purchase_timestamp")).alias("d")).first()["d"]
+    if ref_day is None:
+        return None, None
     cutoff = int(ref_day) - horizon_days
     past = Marts(as_of(tables, cutoff), generated_at=dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc), share_staging=True)
     later = (
@@ -185,6 +188,8 @@ def fit_churn_model(tables: dict[str, DataFrame], horizon_days: int = 90) -> tup
     )
     checkpoint_dir(labelled.sparkSession)
     labelled = labelled.checkpoint()  # the scaler and the model both read it
+    if labelled.isEmpty():
+        return None, None
     return churn_pipeline().fit(labelled), labelled
 
 
@@ -259,9 +264,11 @@ def review_sentiment_classifier(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def churn_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each person's chance of placing no order in the next 90 days."""
+    """Each person's chance of placing no order in the next 90 days; no rows when there is nothing to learn from."""
     tables = read_clean_tables(spark, source_dir)
     model, _ = fit_churn_model(tables)
+    if model is None:
+        return spark.createDataFrame([], f"{PERSON} string, churn_probability double, predicted_churn boolean")
     return score_churn(model, Marts(tables, share_staging=True).customer_360)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -62,3 +63,13 @@ def test_every_person_sits_in_its_nearest_cluster(spark, small_dir):
         point = r.features.toArray()
         nearest = int(np.argmin(((centers - point) ** 2).sum(axis=1)))
         assert nearest == r.cluster
+
+
+@pytest.mark.parametrize("days", [0, 30])
+def test_without_old_orders_nobody_gets_a_churn_score(spark, small_dir, monkeypatch, days):
+    clean = cleaning.read_clean_tables(spark, small_dir)
+    last = clean["orders"].agg({"order_purchase_timestamp": "max"}).first()[0]
+    recent = f"order_purchase_timestamp > timestamp'{last}' - interval {days} days"
+    monkeypatch.setattr(models, "read_clean_tables", lambda *_: {**clean, "orders": clean["orders"].where(recent)})
+    scores = models.churn_propensity_model(spark, small_dir)
+    assert scores.columns == ["customer_unique_id", "churn_probability", "predicted_churn"] and scores.isEmpty()
