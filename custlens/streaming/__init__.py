@@ -6,10 +6,10 @@ from custlens.streaming.jobs import (
     start_revenue_by_state,
     start_review_features,
 )
-from custlens.streaming.winners import keyed_winner_changes
+from custlens.streaming.winners import keyed_winners
 
 __all__ = [
-    "keyed_winner_changes",
+    "keyed_winners",
     "read_result",
     "start_bronze_ingest",
     "start_revenue_by_state",
