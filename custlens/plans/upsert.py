@@ -18,9 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.operators.dedupe import first_per_key
+from custlens.operators.dedupe import drop_null_keys, first_per_key
 from custlens.plans.cleaning import SPECS
-from custlens.settings import checkpoint_dir
 from custlens.sources.lake import BUCKET_COLUMN, is_missing_path, layer_path, read_layer_table, write_snapshot
 from custlens.sources.named import switch_names, write_beside
 
@@ -73,19 +72,21 @@ def merge_into_bucketed_silver(
     """
     spec = SPECS[table]
     keys = list(spec.keys)
-    incoming = spec.clean(raw_batch).withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
+    # Repeated keys of the batch are ranked together with the table's rows.
+    incoming = drop_null_keys(spec.staged(raw_batch), keys).withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
     path = layer_path(root, "silver", table)
     try:
-        existing = spark.read.option("basePath", path).parquet(path)
+        candidates = spark.read.option("basePath", path).parquet(path)
     except AnalysisException as error:
         if not is_missing_path(error):
             raise
-        existing = None
-    merged = incoming
-    if existing is not None:
+        candidates = incoming
+    else:
         touched = F.broadcast(incoming.select(BUCKET_COLUMN).distinct())
-        current = existing.join(touched, BUCKET_COLUMN, "left_semi").select(*incoming.columns)
-        merged = first_per_key(current.unionByName(incoming), keys, spec.tie_order)
-    checkpoint_dir(spark)
-    write_snapshot(merged.checkpoint(eager=True), root, "silver", table, partition_by=BUCKET_COLUMN)
+        current = candidates.join(touched, BUCKET_COLUMN, "left_semi").select(*incoming.columns)
+        candidates = current.unionByName(incoming)
+    # The bucket follows from the key; named first, it leaves the rows sorted as the write needs them.
+    merged = first_per_key(candidates, [BUCKET_COLUMN, *keys], spec.tie_order)
+    # The buckets read are replaced only after the last of the new files is written.
+    write_snapshot(merged, root, "silver", table, partition_by=BUCKET_COLUMN)
     return read_layer_table(spark, root, "silver", table)

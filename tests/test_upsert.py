@@ -45,3 +45,18 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch, odd_dir):
         got = merge_into_bucketed_silver(spark, root, table, b, buckets=64)
         assert got.columns == full.columns
         assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_bucketed_merge_stores_no_second_copy(spark, scratch, small_dir):
+    import glob
+
+    from custlens.plans.upsert import merge_into_bucketed_silver
+
+    root = tempfile.mkdtemp(prefix="upsert-", dir=scratch)
+    raw = read_raw_table(spark, small_dir, "order_payments")
+    kept = lambda: set(glob.glob(spark.sparkContext.getCheckpointDir().removeprefix("file:") + "/rdd-*"))
+    before = kept()
+    for _ in range(2):
+        merged = merge_into_bucketed_silver(spark, root, "order_payments", raw, buckets=4)
+    assert kept() <= before
+    assert merged.count() == SPECS["order_payments"].clean(raw).count()
