@@ -1,7 +1,7 @@
 """DataFrame-level operators shared by the cleaning, feature and check plans."""
 
 from custlens.operators.dedupe import drop_null_keys, first_per_key, winner_order
-from custlens.operators.ranking import exact_ntile
+from custlens.operators.ranking import exact_ntile, ntile_by_value
 from custlens.operators.keys import any_null, key_json, key_struct
 
 __all__ = [
@@ -11,5 +11,6 @@ __all__ = [
     "first_per_key",
     "key_json",
     "key_struct",
+    "ntile_by_value",
     "winner_order",
 ]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from custlens.functions.dates import utc_date, utc_day_number
 from custlens.functions.numeric import money_from_cents
 from custlens.functions.scoring import frequency_score, rfm_segment
-from custlens.operators.ranking import exact_ntile
+from custlens.operators.ranking import ntile_by_value
 from custlens.plans.marts import (
     BASKET_COLUMNS,
     CUSTOMER_360_COLUMNS,
@@ -35,9 +35,9 @@ from custlens.plans.marts import (
     basket_features,
     payment_features,
     payment_measures,
-    person_sort_key,
     review_features,
     review_measures,
+    stored,
 )
 from custlens.settings import lake_root
 from custlens.sources.lake import layer_path, write_snapshot
@@ -111,6 +111,28 @@ def _states(m: Marts, wide: bool) -> DataFrame:
     return changes.withColumns({**state, "until": F.lead("month").over(months)})
 
 
+def _state_features(states: DataFrame, wide: bool) -> DataFrame:
+    """The features that follow from a person's sums alone, whatever the build date."""
+    columns = [
+        PERSON,
+        "month",
+        "until",
+        "frequency",
+        "first_order_ts",
+        "last_order_ts",
+        "monetary_cents",
+        utc_day_number("last_order_ts").alias("last_day"),
+        money_from_cents("monetary_cents").alias("monetary"),
+        frequency_score("frequency").alias("f_score"),
+    ]
+    if not wide:
+        return states.select(*columns)
+    profile = [F.col(f"newest.profile.{c}").alias(c) for c in PROFILE_COLUMNS]
+    rows = states.select(*columns, *profile, *review_features(), *basket_features(), *payment_features())
+    # As in customer_360, orders without a person have no other features.
+    return rows.withColumns({c: F.when(F.col(PERSON).isNotNull(), F.col(c)) for c in PROFILE_COLUMNS + REVIEW_COLUMNS + BASKET_COLUMNS + PAYMENT_COLUMNS})
+
+
 def snapshots_of(m: Marts, dates: list[dt.date] | None = None, wide: bool = True) -> DataFrame:
     """The snapshots of the given build dates (all by default), one row per date and person.
 
@@ -120,28 +142,20 @@ def snapshots_of(m: Marts, dates: list[dt.date] | None = None, wide: bool = True
     dates = every if dates is None else sorted(set(dates) & set(every))
     days = F.array(*[F.lit(d) for d in dates]).cast("array<date>")
     covered = F.filter(days, lambda d: (d >= F.col("month")) & (F.col("until").isNull() | (d < F.col("until"))))
-    rows = _states(m, wide).withColumn(BUILD_DATE, F.explode(covered)).drop("month", "until")
-    rows = rows.withColumn("last_day", utc_day_number("last_order_ts"))
-    rows = exact_ntile(rows, [F.col("last_day").asc(), person_sort_key()], 4, "r_score", within=BUILD_DATE)
-    rows = exact_ntile(rows, [F.col("monetary_cents").asc(), person_sort_key()], 4, "m_score", within=BUILD_DATE)
+    # Stored before a state is repeated for its build dates, so that features are computed once a state.
+    states = stored(_state_features(_states(m, wide), wide))
+    rows = states.withColumn(BUILD_DATE, F.explode(covered)).drop("month", "until")
+    ranked = ntile_by_value(rows, "last_day", PERSON, 4, "r_score", within=BUILD_DATE)
+    ranked = ntile_by_value(ranked, "monetary_cents", PERSON, 4, "m_score", within=BUILD_DATE)
     # One row per build date.
     latest = rows.groupBy(BUILD_DATE).agg(F.max("last_day").alias("ref_day"))
-    f_score = frequency_score("frequency")
-    rows = rows.join(F.broadcast(latest), BUILD_DATE).withColumns(
+    ranked = ranked.join(F.broadcast(latest), BUILD_DATE).withColumns(
         {
-            "monetary": money_from_cents("monetary_cents"),
             "recency_days": (F.col("ref_day") - F.col("last_day")).cast("long"),
-            "f_score": f_score,
-            "rfm_segment": rfm_segment("r_score", f_score, "m_score"),
+            "rfm_segment": rfm_segment("r_score", F.col("f_score"), "m_score"),
         }
     )
-    if not wide:
-        return rows.select(BUILD_DATE, *RFM_COLUMNS)
-    profile = [F.col(f"newest.profile.{c}").alias(c) for c in PROFILE_COLUMNS]
-    rows = rows.select(BUILD_DATE, *RFM_COLUMNS, *profile, *review_features(), *basket_features(), *payment_features())
-    # As in customer_360, orders without a person have no other features.
-    known = {c: F.when(F.col(PERSON).isNotNull(), F.col(c)) for c in PROFILE_COLUMNS + REVIEW_COLUMNS + BASKET_COLUMNS + PAYMENT_COLUMNS}
-    return rows.withColumns(known).select(*SNAPSHOT_COLUMNS)
+    return ranked.select(*SNAPSHOT_COLUMNS) if wide else ranked.select(BUILD_DATE, *RFM_COLUMNS)
 
 
 # -- the stored history ---------------------------------------------------------

@@ -20,7 +20,7 @@ from custlens.functions import (
     utc_day_number,
 )
 from custlens.functions.numeric import cents, rounded_money
-from custlens.operators import exact_ntile, first_per_key
+from custlens.operators import exact_ntile, first_per_key, ntile_by_value
 
 
 def one_col(spark, values, dtype="string"):
@@ -114,6 +114,18 @@ def test_exact_ntile_matches_builtin(spark, n):
     assert sorted(ours.collect(), key=str) == sorted(builtin.collect(), key=str)
 
 
+@pytest.mark.parametrize("n", [0, 3, 101])
+@pytest.mark.parametrize("values", [1, 1000])
+def test_tiles_by_value_match_builtin(spark, n, values):
+    rows = [(f"p{i:04d}" if i != 3 else None, "ab"[i % 7 % 2], float(i * 7 % values) if i % 6 else None) for i in range(n)]
+    df = spark.createDataFrame(rows, "id string, g string, v double").repartition(5)
+    order = [F.col("v").asc_nulls_last(), F.col("id").asc_nulls_last()]
+    for within in (None, "g"):
+        ours = ntile_by_value(df, "v", "id", 4, "tile", within).select("id", "tile")
+        builtin = df.select("id", F.ntile(4).over(Window.partitionBy(*[within] if within else []).orderBy(*order)).alias("tile"))
+        assert sorted(ours.collect(), key=str) == sorted(builtin.collect(), key=str)
+
+
 def test_first_per_key_prefers_values_then_nulls_last(spark):
     rows = [("k1", "b", 2), ("k1", "a", None), ("k1", "a", 1), ("k2", None, 5), ("k2", "z", 9), ("k3", "x", 1), ("k3", "x", 1)]
     df = spark.createDataFrame(rows, "k string, s string, n int")
