@@ -37,8 +37,9 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import utc_day_number
 from custlens.plans.cleaning import read_clean_tables
-from custlens.plans.marts import PERSON, Marts
+from custlens.plans.marts import PERSON, Marts, stored
 from custlens.settings import checkpoint_dir
+from custlens.sources.named import in_parallel
 
 SEED = 7
 # Review ids ending in one of these hex digits are held out from training.
@@ -265,7 +266,8 @@ def review_sentiment_classifier(spark: SparkSession, source_dir: str) -> DataFra
 
 def churn_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each person's chance of placing no order in the next 90 days; no rows when there is nothing to learn from."""
-    tables = read_clean_tables(spark, source_dir)
+    # Cleaned once for the features of the cutoff and those of today.
+    tables = in_parallel({t: (lambda df=df: stored(df)) for t, df in read_clean_tables(spark, source_dir).items()})
     model, _ = fit_churn_model(tables)
     if model is None:
         return spark.createDataFrame([], f"{PERSON} string, churn_probability double, predicted_churn boolean")
