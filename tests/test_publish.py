@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from custlens.plans import publish
 from custlens.plans.cleaning import clean_all, read_clean_tables
 from custlens.plans.marts import PERSON, Marts
-from custlens.plans.quality import GOLD_TABLES, SILVER_TABLES, QualityGateFailed
+from custlens.plans.quality import GOLD_TABLES, SILVER_TABLES, QualityGateFailed, key_audit, stored_key_audit
 from custlens.sources.named import current_folder
 from custlens.sources.raw_source import RawSource
 from tests import golden
@@ -90,3 +90,13 @@ def test_purge_leaves_no_trace_of_a_person(spark, shop, scratch):
             assert column not in rows.columns or rows.where(F.col(column) == value).isEmpty(), os.path.relpath(folder, root)
     assert publish.inactive_persons(spark.table("p_gold.customer_rfm")).isEmpty()
     assert same(spark.table("p_gold.customer_rfm"), Marts(publish.published(spark, "p_silver", SILVER_TABLES)).customer_rfm)
+
+
+def test_stored_tables_are_small_and_audited_as_before(spark, scratch):
+    rows = [("a", 1), ("a", 2), ("b", 1), ("b", 1), (None, 1), (None, None), (None, None)]
+    tables = {"repeats": spark.createDataFrame(rows, "k string, l int"), "nulls": spark.createDataFrame(rows[:3] + rows[4:6], "k string, l int")}
+    tables |= {"good": tables["nulls"].dropna(), "none": tables["nulls"].limit(0)}
+    keys = dict.fromkeys(tables, ["k", "l"])
+    assert stored_key_audit(tables, keys).collect() == key_audit(tables, keys).collect()
+    publish.write_all_beside({"small.good": tables["good"]}, root := tempfile.mkdtemp(dir=scratch))
+    assert glob.glob(f"{root}/named/small/good/*/*.zstd.parquet")
