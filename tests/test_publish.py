@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from custlens.operators.keys import rows_with, rows_without
 from custlens.plans import publish
 from custlens.plans.cleaning import clean_all, read_clean_tables
 from custlens.plans.marts import PERSON, Marts
@@ -92,6 +93,15 @@ def test_purge_leaves_no_trace_of_a_person(spark, shop, scratch):
     assert same(spark.table("p_gold.customer_rfm"), Marts(publish.published(spark, "p_silver", SILVER_TABLES)).customer_rfm)
 
 
+def test_rows_without_keys_stay_where_they_are(spark):
+    df = spark.createDataFrame([(i, None if i % 50 == 0 else str(i % 300)) for i in range(900)], "n long, id string")
+    keys = spark.createDataFrame([("7",), ("7",), ("299",), ("absent",), (None,)], "id string")
+    assert same(rows_with(df, keys, "id"), df.join(keys, "id", "left_semi").select("n", "id"))
+    kept = rows_without(df, keys, "id")
+    assert same(kept, df.join(keys, "id", "left_anti").select("n", "id"))
+    assert kept.count() == 894 and same(rows_without(df, keys.limit(0), "id"), df)
+
+
 def test_stored_tables_are_small_and_audited_as_before(spark, scratch):
     rows = [("a", 1), ("a", 2), ("b", 1), ("b", 1), (None, 1), (None, None), (None, None)]
     tables = {"repeats": spark.createDataFrame(rows, "k string, l int"), "nulls": spark.createDataFrame(rows[:3] + rows[4:6], "k string, l int")}
