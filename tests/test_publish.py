@@ -9,9 +9,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from custlens.operators.keys import rows_with, rows_without
+from custlens.operators.keys import rows_with, rows_without, with_possible_repeat
 from custlens.plans import publish
-from custlens.plans.cleaning import clean_all, read_clean_tables
+from custlens.plans.cleaning import SPECS, clean_all, read_clean_tables
 from custlens.plans.marts import PERSON, Marts
 from custlens.plans.quality import GOLD_TABLES, SILVER_TABLES, QualityGateFailed, key_audit, stored_key_audit
 from custlens.sources.named import current_folder
@@ -110,3 +110,14 @@ def test_stored_tables_are_small_and_audited_as_before(spark, scratch):
     assert stored_key_audit(tables, keys).collect() == key_audit(tables, keys).collect()
     publish.write_all_beside({"small.good": tables["good"]}, root := tempfile.mkdtemp(dir=scratch))
     assert glob.glob(f"{root}/named/small/good/*/*.zstd.parquet")
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_cleaning_moves_only_rows_whose_key_may_repeat(spark, request, folder):
+    source = RawSource(request.getfixturevalue(folder))
+    for t in SILVER_TABLES:
+        raw = source.read(spark, t)
+        assert same(SPECS[t].clean_in_place(raw), SPECS[t].clean(raw)), t
+    rows = spark.createDataFrame([(i, None if i % 50 == 0 else str(i)) for i in range(1, 900)] + [(7, "7"), (8, "7")], "n long, id string")
+    marked = with_possible_repeat(rows, ["n", "id"], "repeats").where("repeats")
+    assert [tuple(r) for r in marked.collect()] == [(7, "7", True)] * 2
