@@ -87,9 +87,10 @@ def feature_drift_of(snapshots: DataFrame, features: list[str] = DRIFT_FEATURES)
     """How far the distribution of each feature moved since the snapshot before.
 
     ``distance`` is the greatest difference between the two cumulative
-    distributions, from the number of rows with each value.
+    distributions, from the number of rows with each value.  Features are
+    numbered while values are counted, as there are very many of these.
     """
-    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features])
+    values = F.array(*[F.struct(F.lit(i).alias("feature"), F.col(c).cast("double").alias("value")) for i, c in enumerate(features)])
     counts = snapshots.select(BUILD_DATE, F.inline(values)).groupBy(BUILD_DATE, "feature", "value").agg(F.count("*").alias("n")).checkpoint()
     sizes = counts.groupBy(BUILD_DATE, "feature").agg(F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("known"))
     # One row for each snapshot and feature.
@@ -104,11 +105,15 @@ def feature_drift_of(snapshots: DataFrame, features: list[str] = DRIFT_FEATURES)
     both = both.groupBy(BUILD_DATE, "feature", "value").agg(F.sum("n").alias("n"), F.sum("n_before").alias("n_before"))
     sums = running_totals(both, [BUILD_DATE, "feature"], "value", ["n", "n_before"])
     wide = lambda c: F.col(c).cast("decimal(19,0)")
-    gap = F.abs(wide("n") * wide("known_before") - wide("n_before") * wide("known"))
-    gaps = sums.join(F.broadcast(sizes.select(BUILD_DATE, "feature", "known", "known_before")), [BUILD_DATE, "feature"]).groupBy(BUILD_DATE, "feature").agg(F.max(gap).alias("gap"))
+    gap = lambda number: F.abs(number("n") * number("known_before") - number("n_before") * number("known"))
+    # Products of two counts below 3 billion fit 64 bits.
+    short = F.greatest("known", "known_before") < 3 * 10**9
+    largest = F.coalesce(F.max(F.when(short, gap(F.col))).cast("decimal(38,0)"), F.max(F.when(~short, gap(wide))))
+    gaps = sums.join(F.broadcast(sizes.select(BUILD_DATE, "feature", "known", "known_before")), [BUILD_DATE, "feature"]).groupBy(BUILD_DATE, "feature").agg(largest.alias("gap"))
     rows = sizes.where("known_before is not null").join(gaps, [BUILD_DATE, "feature"], "left")
     distance = F.when((F.col("known") > 0) & (F.col("known_before") > 0), exact_ratio("gap", wide("known") * wide("known_before"), 4))
-    return rows.select(BUILD_DATE, "feature", exact_ratio(F.col("rows") - F.col("known"), "rows", 4).alias("null_share"), distance.alias("distance"))
+    name = F.element_at(F.array(*[F.lit(c) for c in features]), F.col("feature") + 1)
+    return rows.select(BUILD_DATE, name.alias("feature"), exact_ratio(F.col("rows") - F.col("known"), "rows", 4).alias("null_share"), distance.alias("distance"))
 
 
 def delivery_lateness_quantiles_of(m: Marts) -> DataFrame:

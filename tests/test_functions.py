@@ -154,3 +154,11 @@ def test_ratios_of_any_size(spark, digits):
     ratio, share, back, rounded = df.select(exact_ratio("n", "d", 2), exact_ratio("n", "m", 4), exact_ratio("d", "n", 4), rounded_money("n")).first()
     assert math.isclose(ratio, amount / 3, rel_tol=1e-11) and math.isclose(rounded, amount / 100, rel_tol=1e-11)
     assert (share, back) == (-1.0, 0.0)
+
+
+def test_exact_ratio_is_the_same_on_both_sides_of_64_bits(spark):
+    edge = 10**14
+    pairs = [(sign * n, d) for sign in (1, -1) for n in (edge - 1, edge, edge + 1, 5) for d in (8, 3 * 10**7, 10**18 - 1, 10**18, 10**18 + 1)]
+    got = spark.createDataFrame(pairs, "n long, d long").select("n", "d", exact_ratio("n", "d", 4).alias("r")).collect()
+    for n, d, r in got:
+        assert r == (1 if n > 0 else -1) * ((2 * abs(n) * 10**4 + d) // (2 * d)) / 10**4, (n, d)
