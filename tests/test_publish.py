@@ -112,11 +112,12 @@ def test_stored_tables_are_small_and_audited_as_before(spark, scratch):
     assert glob.glob(f"{root}/named/small/good/*/*.zstd.parquet")
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_cleaning_moves_only_rows_whose_key_may_repeat(spark, request, folder):
-    source = RawSource(request.getfixturevalue(folder))
+def test_cleaning_moves_only_rows_whose_key_may_repeat(spark, scratch):
+    source = RawSource(golden.write_extracts(tempfile.mkdtemp(dir=scratch)), "csv")
     for t in SILVER_TABLES:
+        # Every row again, with another value in its last column.
         raw = source.read(spark, t)
+        raw = raw.union(raw.withColumn(raw.columns[-1], F.lit("other")).limit(3))
         assert same(SPECS[t].clean_in_place(raw), SPECS[t].clean(raw)), t
     rows = spark.createDataFrame([(i, None if i % 50 == 0 else str(i)) for i in range(1, 900)] + [(7, "7"), (8, "7")], "n long, id string")
     marked = with_possible_repeat(rows, ["n", "id"], "repeats").where("repeats")
